@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
 SALTS = 64
+# A key matching more big-side rows than this is split over several tasks.
+HOT_ROWS = 1_000_000
 
 
 def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, how: str = "inner") -> DataFrame:
@@ -25,3 +27,30 @@ def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: in
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")
+
+
+def attach_sized(
+    big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, rows: str, how: str = "inner"
+) -> DataFrame:
+    """Like attach, for a small side that knows in column rows how many
+    big-side rows match each key.  Beyond the broadcast bound only hot keys
+    are split: a key with r matching rows gets ceil(r / HOT_ROWS) salts, its
+    small-side row is copied per salt and its big-side rows are spread by a
+    hash.  The hot-key list has at most total rows / HOT_ROWS entries."""
+    keys = list(keys)
+    if small_rows <= BROADCAST_ROWS:
+        return big.join(F.broadcast(small.drop(rows)), keys, how)
+    hot = small.where(F.col(rows) > HOT_ROWS).select(
+        *keys, F.ceil(F.col(rows) / F.lit(HOT_ROWS)).cast("int").alias("_ns")
+    )
+    tagged = big.join(F.broadcast(hot), keys, "left")
+    salted_big = tagged.withColumn(
+        "_salt", F.pmod(F.xxhash64(*big.columns), F.coalesce(F.col("_ns"), F.lit(1)))
+    ).drop("_ns")
+    salted_small = (
+        small.drop(rows)
+        .join(F.broadcast(hot), keys, "left")
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("_ns"), F.lit(1)) - 1)))
+        .drop("_ns")
+    )
+    return salted_big.join(salted_small, [*keys, "_salt"], how).drop("_salt")

@@ -10,9 +10,9 @@ Grid approximation (sure / uncertain cells)
 Points map to square cells of side d / (2*sqrt(2)).  n3 and n7 are the point
 counts of the 3x3 and 7x7 blocks around a cell, so n3 <= nbr(p) <= n7 for any
 point p of the cell.  Block sums are computed by letting every non-empty cell
-emit its size to the 49 cells of its block and summing per target cell (map
-side combine merges contributions of dense regions before the shuffle), then
-keeping only targets that are themselves non-empty.
+emit its size to the 49 cells of its block and summing per target cell in one
+aggregation (map side combine merges contributions of dense regions before
+the shuffle); targets that did not receive their own size are empty cells.
 
 Exact neighbour counts
 ----------------------
@@ -36,6 +36,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pointmine.operators.groups import attach_sized
 from pointmine.functions.geometry import (
     cell_index,
     cell_side,
@@ -44,10 +45,10 @@ from pointmine.functions.geometry import (
     sq_dist,
 )
 
-# Offsets of the 7x7 block.  The 3x3 block is the part with |a|, |b| <= 1.  Cells
-# four or more steps apart are at least 3 sides = 1.06*d apart, so the 7x7
-# block also holds every cell that can contain a neighbour within d.
-BLOCK7 = [(a, b) for a in range(-3, 4) for b in range(-3, 4)]
+# Offsets (a, b) of the 7x7 block, a and b in -3..3; the 3x3 block is the part
+# with |a|, |b| <= 1.  Cells four or more steps apart are at least 3 sides =
+# 1.06*d apart, so the 7x7 block also holds every cell that can contain a
+# neighbour within d.
 
 # Target rows per salt bucket of the point-level join.
 SALT_ROWS = 20_000
@@ -56,9 +57,15 @@ SURE, UNCERTAIN, INLIER = "sure", "uncertain", "inlier"
 
 
 def _offsets() -> Column:
-    return F.explode(
-        F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in BLOCK7])
-    )
+    """explode of the 49 offsets as a struct (a, b).  sequence(0, 48) folds to
+    a constant array and a, b are plain arithmetic, so the stage stays in
+    generated code (a lambda such as transform would be interpreted per row)."""
+    k = F.explode(F.sequence(F.lit(0), F.lit(48)))
+    return k
+
+
+def _ab(k: Column) -> tuple[Column, Column]:
+    return (F.floor(k / 7) - 3).cast("int"), (k % 7 - 3).cast("int")
 
 
 def with_cells(pts: DataFrame) -> DataFrame:
@@ -79,20 +86,32 @@ def grid_cell_counts(pts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def cell_neighborhoods(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Adds n3 and n7 to every non-empty cell (both include the cell)."""
+    """Adds n3 and n7 to every non-empty cell (both include the cell).
+
+    Each cell emits its size to the 49 cells of its block, and its own offset
+    (0, 0) also carries the size as the target's own size; one aggregation
+    then yields size, n3 and n7, and targets without an own entry are empty
+    cells and are dropped.  No join, and the cells are read once."""
     keys = list(keys)
-    o = F.col("o")
+    a, b = _ab(F.col("o"))
+    own = (a == 0) & (b == 0)
     emitted = cells.select(*keys, "i", "j", "size", _offsets().alias("o")).select(
         *keys,
-        (F.col("i") + o["a"]).alias("i"),
-        (F.col("j") + o["b"]).alias("j"),
-        F.when((F.abs(o["a"]) <= 1) & (F.abs(o["b"]) <= 1), F.col("size")).otherwise(F.lit(0)).alias("s3"),
+        (F.col("i") + a).alias("i"),
+        (F.col("j") + b).alias("j"),
+        F.when(own, F.col("size")).alias("own"),
+        F.when((F.abs(a) <= 1) & (F.abs(b) <= 1), F.col("size")).otherwise(F.lit(0)).alias("s3"),
         F.col("size").alias("s7"),
     )
-    sums = emitted.groupBy(*keys, "i", "j").agg(
-        F.sum("s3").cast("long").alias("n3"), F.sum("s7").cast("long").alias("n7")
+    return (
+        emitted.groupBy(*keys, "i", "j")
+        .agg(
+            F.sum("own").cast("long").alias("size"),
+            F.sum("s3").cast("long").alias("n3"),
+            F.sum("s7").cast("long").alias("n7"),
+        )
+        .where(F.col("size").isNotNull())
     )
-    return cells.join(sums, [*keys, "i", "j"])
 
 
 def cell_label(m: Column) -> Column:
@@ -109,9 +128,11 @@ def classify_cells(neighborhoods: DataFrame, m: Column) -> DataFrame:
 
 
 def approx_outlier_counts(labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group: points in sure cells and in uncertain cells (0 when none)."""
+    """Per group: all points (n_points) and the points in sure cells and in
+    uncertain cells (0 when none)."""
     keys = list(keys)
     return labelled.groupBy(*keys).agg(
+        F.sum("size").cast("long").alias("n_points"),
         F.coalesce(F.sum(F.when(F.col("label") == SURE, F.col("size"))), F.lit(0)).cast("long").alias("sure"),
         F.coalesce(F.sum(F.when(F.col("label") == UNCERTAIN, F.col("size"))), F.lit(0))
         .cast("long")
@@ -132,8 +153,7 @@ def merge_coincident(pts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _cell_boxes(coords: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        with_cells(coords)
-        .groupBy(*keys, "i", "j")
+        coords.groupBy(*keys, "i", "j")
         .agg(
             F.sum("w").cast("long").alias("size"),
             F.count(F.lit(1)).alias("rows"),
@@ -149,22 +169,23 @@ def _cell_pairs(boxes: DataFrame, keys: list[str]) -> DataFrame:
     """Per non-empty cell A: size, n3, n7, full (weight of cells entirely
     within d of every point of A) and partial (the other cells that may hold
     a neighbour, with their boxes; at most 49 entries)."""
-    o = F.col("o")
+    oa, ob = _ab(F.col("o"))
     probe = boxes.select(
-        *keys, "i", "j", "size", "x0", "x1", "y0", "y1", _offsets().alias("o")
+        *keys, "i", "j", "size", "rows", "x0", "x1", "y0", "y1", _offsets().alias("o")
     ).select(
         *keys,
         "i",
         "j",
         "size",
+        "rows",
         "x0",
         "x1",
         "y0",
         "y1",
-        o["a"].alias("a"),
-        o["b"].alias("b"),
-        (F.col("i") + o["a"]).alias("bi"),
-        (F.col("j") + o["b"]).alias("bj"),
+        oa.alias("a"),
+        ob.alias("b"),
+        (F.col("i") + oa).alias("bi"),
+        (F.col("j") + ob).alias("bj"),
     )
     target = boxes.select(
         *keys,
@@ -188,6 +209,7 @@ def _cell_pairs(boxes: DataFrame, keys: list[str]) -> DataFrame:
     partial_entry = F.struct("bi", "bj", "bsize", "brows", "bx0", "bx1", "by0", "by1")
     return pairs.groupBy(*keys, "i", "j").agg(
         F.first("size").alias("size"),
+        F.first("rows").alias("rows"),
         F.sum(F.when((F.abs(F.col("a")) <= 1) & (F.abs(F.col("b")) <= 1), F.col("bsize")).otherwise(0))
         .cast("long")
         .alias("n3"),
@@ -211,13 +233,22 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
     point, so dense regions cost nothing beyond their cell rows.
     """
     keys = list(keys)
-    boxes = _cell_boxes(coords, keys)
-    cells = _cell_pairs(boxes, keys)
-    if limit is not None:
-        cells = cells.where(F.col("full") <= limit)
-    located = with_cells(coords).join(
-        cells.select(*keys, "i", "j", "full", "partial", "size"), [*keys, "i", "j"]
-    )
+    # The coordinates and the cell summaries feed several branches below;
+    # they are computed once and kept.
+    coords = with_cells(coords).persist()
+    cells = _cell_pairs(_cell_boxes(coords, keys), keys).persist()
+    n_cells = cells.count()
+    # Every coordinate row with its cell's summary: probes are the rows whose
+    # cell may be within the limit, targets all rows of cells that another
+    # cell may pair with.  The join is broadcast or split by cell size.
+    located_all = attach_sized(
+        coords,
+        cells.select(*keys, "i", "j", "full", "partial", "rows", F.col("rows").alias("crows")),
+        [*keys, "i", "j"],
+        n_cells,
+        "rows",
+    ).withColumnRenamed("crows", "rows")
+    located = located_all if limit is None else located_all.where(F.col("full") <= limit)
 
     pkey = [*keys, "x", "y"]
     base = located.select(*pkey, "w", F.col("full").alias("amount"))
@@ -247,18 +278,14 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
         F.explode(F.sequence(F.lit(0), _n_salts(F.col("brows")) - 1)).alias("salt"),
     )
     # Rows of every cell that some probe may pair with, salted by cell size.
-    targets = (
-        with_cells(coords)
-        .join(boxes.select(*keys, "i", "j", "rows"), [*keys, "i", "j"])
-        .select(
-            *keys,
-            F.col("i").alias("bi"),
-            F.col("j").alias("bj"),
-            F.pmod(F.xxhash64("x", "y"), _n_salts(F.col("rows"))).cast("int").alias("salt"),
-            F.col("x").alias("qx"),
-            F.col("y").alias("qy"),
-            F.col("w").alias("qw"),
-        )
+    targets = located_all.where(F.size("partial") > 0).select(
+        *keys,
+        F.col("i").alias("bi"),
+        F.col("j").alias("bj"),
+        F.pmod(F.xxhash64("x", "y"), _n_salts(F.col("rows"))).cast("int").alias("salt"),
+        F.col("x").alias("qx"),
+        F.col("y").alias("qy"),
+        F.col("w").alias("qw"),
     )
     matched = (
         candidates.join(targets, [*keys, "bi", "bj", "salt"])

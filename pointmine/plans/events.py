@@ -37,9 +37,7 @@ def _labelled(pts: DataFrame, m: int) -> DataFrame:
 
 def events_approx_outliers(spark: SparkSession, folder: str, d: float = 5.0, m: int = 5) -> DataFrame:
     pts = event_points(spark, folder, d)
-    counts = O.approx_outlier_counts(_labelled(pts, m), ["g"])
-    n = pts.groupBy("g").agg(F.count(F.lit(1)).alias("n_points"))
-    return n.join(counts, "g").select("n_points", "sure", "uncertain")
+    return O.approx_outlier_counts(_labelled(pts, m), ["g"]).select("n_points", "sure", "uncertain")
 
 
 def _event_neighbors(pts: DataFrame, limit=None) -> DataFrame:
@@ -88,8 +86,7 @@ def embedding_outliers(spark: SparkSession, folder: str, d: float = 0.05, m: int
     coords = O.merge_coincident(pts, ONE)
     exact = O.neighbor_weights(coords, ONE, F.lit(int(m))).groupBy("g").agg(F.sum("w").cast("long").alias("exact"))
     approx = O.approx_outlier_counts(_labelled(pts, m), ["g"])
-    n = pts.groupBy("g").agg(F.count(F.lit(1)).alias("n_points"))
-    return n.join(approx, "g").join(exact, "g", "left").select(
+    return approx.join(exact, "g", "left").select(
         "n_points", F.coalesce("exact", F.lit(0)).cast("long").alias("exact"), "sure", "uncertain"
     )
 

@@ -81,7 +81,7 @@ def grid_counts_at(pts: DataFrame, radii: DataFrame, keys: Sequence[str], m, n_g
     if not isinstance(m, int):
         cells = cells.join(pts.select(*keys, m).distinct(), keys)
     counts = O.approx_outlier_counts(O.classify_cells(O.cell_neighborhoods(cells, gkeys), m_col), keys)
-    return radii.join(counts, keys, "left").select(*keys, "radius", "sure", "uncertain")
+    return radii.join(counts.drop("n_points"), keys, "left").select(*keys, "radius", "sure", "uncertain")
 
 
 def kcenter_outliers(spark: SparkSession, folder: str, k: int = 10, shards: int = 4, m: int = 5) -> DataFrame:

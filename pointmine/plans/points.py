@@ -76,7 +76,7 @@ def classify_cells(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5)
 
 
 def approx_outlier_counts(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5) -> DataFrame:
-    return O.approx_outlier_counts(_labelled(spark, folder, d, m), ["set_id"])
+    return O.approx_outlier_counts(_labelled(spark, folder, d, m), ["set_id"]).drop("n_points")
 
 
 def smallest_cells(spark: SparkSession, folder: str, d: float = 2.0, k: int = 10) -> DataFrame:
@@ -87,7 +87,6 @@ def smallest_cells(spark: SparkSession, folder: str, d: float = 2.0, k: int = 10
 
 def outlier_report(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5) -> DataFrame:
     pts = set_points(spark, folder, d)
-    n_points = pts.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_points"))
     exact = (
         point_neighbors(pts, SET, F.lit(int(m))).groupBy("set_id").agg(F.count(F.lit(1)).alias("exact"))
     )
@@ -95,8 +94,7 @@ def outlier_report(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5)
         O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, SET), SET), F.lit(int(m))), ["set_id"]
     )
     return (
-        n_points.join(approx, "set_id")
-        .join(exact, "set_id", "left")
+        approx.join(exact, "set_id", "left")
         .select("set_id", "n_points", F.coalesce("exact", F.lit(0)).cast("long").alias("exact"), "sure", "uncertain")
     )
 

@@ -101,12 +101,10 @@ def _outlier_parts(pts: DataFrame):
 
 
 def _outlier_report(pts: DataFrame, all_runs: DataFrame, valid: DataFrame, labelled: DataFrame, outliers: DataFrame) -> DataFrame:
-    n_points = pts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_points"))
     exact = outliers.groupBy("run_id").agg(F.count(F.lit(1)).alias("exact"))
     approx = O.approx_outlier_counts(labelled, ["run_id"])
     ok = (
         valid.select("run_id")
-        .join(n_points, "run_id", "left")
         .join(exact, "run_id", "left")
         .join(approx, "run_id", "left")
         .select(
