@@ -21,7 +21,8 @@ from pointmine.operators.ranking import first_k
 from pointmine.plans.kcenter import assign_points, coreset_centers, grid_counts_at
 from pointmine.plans.points import point_neighbors
 from pointmine.sources import items as I
-from pointmine.sources.points import read_points, usable_points
+from pointmine.sources import points as SP
+from pointmine.sources.points import usable_points
 from pointmine.sources.tables import read_table
 
 
@@ -233,7 +234,7 @@ def numbered_text_points(point_lines: DataFrame) -> DataFrame:
     """Accepted text points with pid = 0, 1, ... per set in (file_name,
     line_no) order: a running offset over per-file counts plus the rank of the
     line within its file, so no set is ordered on one task."""
-    pts = read_points(point_lines)
+    pts = SP.read_points(point_lines)
     per_file = pts.groupBy("set_id", "file_name").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy("set_id").orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_file.withColumn("offset", F.coalesce(F.sum("n").over(w), F.lit(0))).drop("n")
@@ -307,20 +308,27 @@ def text_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = Non
 # ---------------------------------------------------------------------------
 
 
-def _run_items(spark: SparkSession, folder: str, valid: DataFrame, n_runs: int) -> DataFrame:
+def _run_items(
+    spark: SparkSession, folder: str, valid: DataFrame, n_runs: int, items: DataFrame | None = None
+) -> DataFrame:
+    """Items of every session of every run's stream.  items defaults to the
+    numbered items of the item_lines table; a stream job passes its landed
+    items instead."""
     sessions = read_table(spark, folder, "item_sessions").select("session_id", "stream_id")
-    items = I.session_items(read_table(spark, folder, "item_lines")).join(sessions, "session_id")
+    if items is None:
+        items = I.session_items(read_table(spark, folder, "item_lines"))
+    items = items.join(sessions, "session_id")
     return attach(items, valid.select("run_id", "stream_id"), ["stream_id"], n_runs)
 
 
-def frequent_run_results(spark: SparkSession, folder: str):
+def frequent_run_results(spark: SparkSession, folder: str, items: DataFrame | None = None):
     """Results of every valid frequent run on every session of its stream,
     over the session's items with seq < the run's n."""
     from pointmine.plans.items import FrequentResults
 
     _, valid, n_runs = _runs(spark, folder, "frequent")
     keys = ["run_id", "session_id"]
-    items = _run_items(spark, folder, valid, n_runs)
+    items = _run_items(spark, folder, valid, n_runs, items)
     groups = items.select(*keys).distinct()
     params = FR.derive_params(
         groups.join(valid.select("run_id", "n", "phi", "epsilon", "delta", "seed"), "run_id")
@@ -347,9 +355,9 @@ def stream_frequent_run_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_frequent_job_table(spark: SparkSession, folder: str) -> DataFrame:
-    """run_id, session_id, method, item, sign over the landed item table."""
-    r = frequent_run_results(spark, folder)
+def stream_frequent_job_table(spark: SparkSession, folder: str, items: DataFrame | None = None) -> DataFrame:
+    """run_id, session_id, method, item, sign for every valid frequent run."""
+    r = frequent_run_results(spark, folder, items)
     k = r.keys
     truth = r.truth()
     exact = truth.select(*k, "item", F.lit("exact").alias("method"), F.lit("+").alias("sign"))
@@ -358,11 +366,11 @@ def stream_frequent_job_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_distinct_job_table(spark: SparkSession, folder: str) -> DataFrame:
+def stream_distinct_job_table(spark: SparkSession, folder: str, items: DataFrame | None = None) -> DataFrame:
     """Per valid distinct run and session of its stream: accepted batches
     until the run's threshold, and the distinct items they hold."""
     _, valid, n_runs = _runs(spark, folder, "distinct")
-    items = _run_items(spark, folder, valid, n_runs)
+    items = _run_items(spark, folder, valid, n_runs, items)
     keys = ["run_id", "session_id"]
     w = Window.partitionBy(*keys).orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
     ledger = (
