@@ -76,10 +76,9 @@ def grid_counts_at(pts: DataFrame, radii: DataFrame, keys: Sequence[str], m, n_g
     m_col = F.lit(int(m)) if isinstance(m, int) else F.col(m)
     positive = radii.where(F.col("radius") > 0).select(*keys, F.col("radius").alias("d"))
     at = attach(pts, positive, keys, n_groups)
-    gkeys = [*keys, "d"]
+    # A per-group limit is constant within the group, so it is part of the key.
+    gkeys = [*keys, "d"] if isinstance(m, int) else [*keys, "d", m]
     cells = O.grid_cell_counts(at, gkeys)
-    if not isinstance(m, int):
-        cells = cells.join(pts.select(*keys, m).distinct(), keys)
     counts = O.approx_outlier_counts(O.classify_cells(O.cell_neighborhoods(cells, gkeys), m_col), keys)
     return radii.join(counts.drop("n_points"), keys, "left").select(*keys, "radius", "sure", "uncertain")
 
