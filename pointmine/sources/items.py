@@ -24,14 +24,22 @@ BATCH_KEY = ["session_id", "batch_time"]
 
 
 def distinct_lines(item_lines: DataFrame) -> DataFrame:
-    """One row per (session_id, batch_time, pos)."""
-    return item_lines.repartition(*BATCH_KEY).dropDuplicates(LINE_KEY)
+    """One row per (session_id, batch_time, pos), with its line.  Rows equal in
+    that key are copies, so a hash distinct over the key and the line removes
+    replays; the key columns are never null, and saying so keeps the plans of
+    all branches that read these lines identical, so their exchange is reused."""
+    return (
+        item_lines.where(F.col("session_id").isNotNull() & F.col("batch_time").isNotNull())
+        .select(*LINE_KEY, "line")
+        .repartition(*BATCH_KEY)
+        .distinct()
+    )
 
 
 def parsed_lines(item_lines: DataFrame) -> DataFrame:
     """Distinct lines with item (null when rejected) and reason."""
-    return distinct_lines(item_lines).withColumn("p", parse_item_line(F.col("line"))).select(
-        *item_lines.columns, "p.item", "p.reason"
+    return distinct_lines(item_lines).select(*LINE_KEY, "line", parse_item_line(F.col("line")).alias("p")).select(
+        *LINE_KEY, "line", "p.item", "p.reason"
     )
 
 
