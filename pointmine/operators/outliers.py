@@ -53,6 +53,10 @@ from pointmine.functions.geometry import (
 # Target rows per salt bucket of the point-level join.
 SALT_ROWS = 20_000
 
+# Cell summaries carry up to 48 neighbour boxes each, so they are broadcast
+# only up to this many cells; beyond it the join is shuffled, hot cells split.
+CELL_BROADCAST_ROWS = 100_000
+
 SURE, UNCERTAIN, INLIER = "sure", "uncertain", "inlier"
 
 
@@ -247,6 +251,7 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
         [*keys, "i", "j"],
         n_cells,
         "rows",
+        broadcast_rows=CELL_BROADCAST_ROWS,
     ).withColumnRenamed("crows", "rows")
     located = located_all if limit is None else located_all.where(F.col("full") <= limit)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from pointmine.functions.parsing import INTEGER_PATTERN, strip_space_tab
 from pointmine.operators import frequent as FR
+from pointmine.operators.groups import attach
 from pointmine.sources import items as I
 from pointmine.sources.tables import read_table
 
@@ -199,9 +200,11 @@ def _stream_items(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_items_by_stream(spark: SparkSession, folder: str, phi: float = 0.07) -> DataFrame:
     it = _stream_items(spark, folder)
     counts = it.groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("stream_id")
+    # One row per stream; a stream may have tens of millions of distinct
+    # items, so its total comes from an aggregate, not a window over them.
+    totals = counts.groupBy("stream_id").agg(F.sum("count").alias("n")).persist()
     return (
-        counts.withColumn("n", F.sum("count").over(w))
+        attach(counts, totals, ["stream_id"], totals.count())
         .where(F.col("count") >= F.lit(float(phi)) * F.col("n").cast("double"))
         .select("stream_id", "item", "count", (F.col("count") / F.col("n").cast("double")).alias("share"))
     )

@@ -13,6 +13,7 @@ from pointmine.operators import outliers as O
 from pointmine.operators.groups import attach
 from pointmine.plans.points import point_neighbors, set_points
 from pointmine.sources.points import assign_shards, usable_points
+from pointmine.session import work_dir
 from pointmine.sources.tables import read_table
 
 
@@ -170,16 +171,17 @@ def kcenter_model_score(
     model_dir: str | None = None,
 ) -> DataFrame:
     """Fits centers on points added before the cut, writes the model (centers
-    and radius per set) when model_dir is given, and scores later points."""
+    and radius per set) under model_dir (by default a new folder of the
+    checkpoint directory), and scores later points against it."""
     pts = usable_points(read_table(spark, folder, "points")).select("point_id", "set_id", "x", "y", "added_at")
     cut_lit = F.lit(cut).cast("timestamp")
     train = pts.where(F.col("added_at") < cut_lit).drop("added_at")
     later = pts.where(F.col("added_at") >= cut_lit).drop("added_at")
     centers, radii, n = fit_kcenter_model(train, ["set_id"], k, shards)
-    radii = radii.persist()
-    if model_dir is not None:
-        centers.select("set_id", "rank", "point_id", "x", "y").write.mode("overwrite").parquet(f"{model_dir}/centers")
-        radii.write.mode("overwrite").parquet(f"{model_dir}/radius")
+    model_dir = model_dir or work_dir(spark, "kcenter_model")
+    centers.select("set_id", "rank", "point_id", "x", "y").write.mode("overwrite").parquet(f"{model_dir}/centers")
+    radii.write.mode("overwrite").parquet(f"{model_dir}/radius")
+    radii = spark.read.parquet(f"{model_dir}/radius")
     scored = assign_points(later, centers, ["set_id"], n)
     return attach(scored, radii, ["set_id"], radii.count()).select(
         "point_id",

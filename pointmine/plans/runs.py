@@ -23,6 +23,7 @@ from pointmine.plans.points import point_neighbors
 from pointmine.sources import items as I
 from pointmine.sources import points as SP
 from pointmine.sources.points import usable_points
+from pointmine.session import work_dir
 from pointmine.sources.tables import read_table
 
 
@@ -134,6 +135,7 @@ def _smallest_cells(labelled: DataFrame, valid: DataFrame, max_k: int) -> DataFr
 def points_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Report per outliers run over the curated points; written to
     out_dir/report when out_dir is given."""
+    out_dir = out_dir or work_dir(spark, "points_outlier_job")
     all_runs, valid, n_runs = _runs(spark, folder, "outliers")
     pts = _run_points(spark, folder, valid, n_runs, ["d", "m"])
     labelled, outliers = _outlier_parts(pts)
@@ -202,6 +204,7 @@ def _kcenter_report(all_runs: DataFrame, centers: DataFrame, counts: DataFrame)
 def points_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Report per kcenter run over the curated points; with out_dir, the
     centers of every run and the report are written as tables."""
+    out_dir = out_dir or work_dir(spark, "points_kcenter_job")
     all_runs, valid, n_runs = _runs(spark, folder, "kcenter")
     pts = _run_points(spark, folder, valid, n_runs, ["k", "l"])
     centers, _, counts = _kcenter_parts(pts, valid, n_runs, ["point_id"])
@@ -253,6 +256,7 @@ def text_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Outlier report per run over raw point text.  With out_dir it also
     writes the quarantine of rejected lines, the first k outliers by
     (neighbours, file_name, line_no) and the k smallest cells of every run."""
+    out_dir = out_dir or work_dir(spark, "text_outlier_job")
     all_runs, valid, n_runs = _runs(spark, folder, "outliers")
     pts = _text_run_points(spark, folder, valid, n_runs, ["d", "m"])
     labelled, outliers = _outlier_parts(pts)
@@ -278,6 +282,7 @@ def text_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def text_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or work_dir(spark, "text_kcenter_job")
     all_runs, valid, n_runs = _runs(spark, folder, "kcenter")
     pts = _text_run_points(spark, folder, valid, n_runs, ["k", "l"])
     centers, _, counts = _kcenter_parts(pts.select("run_id", "pid", "x", "y", "k", "l"), valid, n_runs, ["pid"])

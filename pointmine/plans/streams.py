@@ -123,18 +123,19 @@ def item_ingest(spark: SparkSession, folder: str, out_dir: str | None = None) ->
 def stream_frequent_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Lands the item stream (checkpointed, replay-safe), then evaluates every
     valid frequent run on every session of its stream over the first n landed
-    items.  With out_dir, rejected runs and the per-method report are written."""
+    items.  Rejected runs, the per-method report and the estimates are written
+    under out_dir (by default a new folder of the checkpoint directory)."""
     from pointmine.plans import runs
 
     root = out_dir or work_dir(spark, "stream_frequent_job")
     job = _run(spark, folder, "stream_frequent_job", root=root)
     result = runs.stream_frequent_job_table(spark, folder, job.items())
-    if out_dir is not None:
-        runs.validate_runs(read_table(spark, folder, "run_params")).where(
-            (F.col("job") == "frequent") & ~F.col("valid")
-        ).select("run_id", "reason").write.mode("overwrite").parquet(f"{root}/rejected_runs")
-        runs.frequent_run_results(spark, folder, job.items()).report().write.mode("overwrite").parquet(f"{root}/report")
-    return result
+    runs.validate_runs(read_table(spark, folder, "run_params")).where(
+        (F.col("job") == "frequent") & ~F.col("valid")
+    ).select("run_id", "reason").write.mode("overwrite").parquet(f"{root}/rejected_runs")
+    runs.frequent_run_results(spark, folder, job.items()).report().write.mode("overwrite").parquet(f"{root}/report")
+    result.write.mode("overwrite").parquet(f"{root}/estimates")
+    return spark.read.parquet(f"{root}/estimates")
 
 
 def stream_distinct_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
@@ -145,6 +146,5 @@ def stream_distinct_job(spark: SparkSession, folder: str, out_dir: str | None =
     root = out_dir or work_dir(spark, "stream_distinct_job")
     job = _run(spark, folder, "stream_distinct_job", root=root)
     result = runs.stream_distinct_job_table(spark, folder, job.items())
-    if out_dir is not None:
-        result.write.mode("overwrite").parquet(f"{root}/summary")
-    return result
+    result.write.mode("overwrite").parquet(f"{root}/summary")
+    return spark.read.parquet(f"{root}/summary")

@@ -98,3 +98,14 @@ def test_matches_brute_force_and_bounds(spark, pts, d):
     c = O.approx_outlier_counts(lab, ["set_id"]).first()
     exact = sum(1 for v in got.values() if v <= m)
     assert c.sure <= exact <= c.sure + c.uncertain <= len(rows)
+
+
+def test_cell_join_beyond_broadcast_bound(spark, monkeypatch):
+    # The shuffled cell join, with a hot cell split over salts, gives the same counts.
+    from pointmine.operators import groups
+
+    monkeypatch.setattr(O, "CELL_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "HOT_ROWS", 5)
+    rows = [(i, (i % 9) * 0.01, (i // 9) * 0.01) for i in range(60)] + [(100 + i, 3.0 * i, 1.0) for i in range(8)]
+    assert neighbors(spark, rows, 1.5) == brute(rows, 1.5)
+    assert neighbors(spark, rows, 1.5, F.lit(3)) == {k: v for k, v in brute(rows, 1.5).items() if v <= 3}
