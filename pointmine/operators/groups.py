@@ -11,8 +11,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 BROADCAST_ROWS = 1_000_000
 SALTS = 64
@@ -20,8 +21,40 @@ SALTS = 64
 HOT_ROWS = 1_000_000
 
 
+def _literal(value, dtype: T.DataType) -> Column:
+    """A constant column holding value, typed as dtype."""
+    if value is None:
+        return F.lit(None).cast(dtype)
+    if isinstance(dtype, T.StructType):
+        return F.struct(*[_literal(value[f.name], f.dataType).alias(f.name) for f in dtype.fields])
+    if isinstance(dtype, T.ArrayType):
+        if not value:
+            return F.array().cast(dtype)
+        return F.array(*[_literal(v, dtype.elementType) for v in value])
+    return F.lit(value).cast(dtype)
+
+
+def _attach_one(big: DataFrame, small: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join with a one-row table as constants: a filter on the key and
+    literal columns, so no join (and no cross product) is planned."""
+    row = small.first()
+    match = F.lit(True)
+    for k in keys:
+        match = match & (F.col(k) == _literal(row[k], small.schema[k].dataType))
+    extra = [f for f in small.schema.fields if f.name not in keys]
+    if how == "inner":
+        return big.where(match).select(*big.columns, *[_literal(row[f.name], f.dataType).alias(f.name) for f in extra])
+    if how == "left":
+        return big.select(
+            *big.columns, *[F.when(match, _literal(row[f.name], f.dataType)).alias(f.name) for f in extra]
+        )
+    raise ValueError(f"unsupported join type {how}")
+
+
 def attach(big: DataFrame, small: DataFrame, keys: Sequence[str], small_rows: int, how: str = "inner") -> DataFrame:
     keys = list(keys)
+    if small_rows == 1 and how in ("inner", "left"):
+        return _attach_one(big, small, keys, how)
     if small_rows <= BROADCAST_ROWS:
         return big.join(F.broadcast(small), keys, how)
     salted_big = big.withColumn("_salt", F.pmod(F.xxhash64(*big.columns), F.lit(SALTS)).cast("int"))

@@ -231,12 +231,18 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
     """keys + x, y, w, neighbors for every weighted coordinate row.
 
     neighbors is the total weight of rows of the same group with
-    dx*dx + dy*dy <= d*d (closed ball, the row itself included).  With a
+    dx*dx + dy*dy <= d*d (closed ball, the row itself included); d may be 0.  With a
     limit, only rows with neighbors <= limit are returned, and cells whose
     full neighbourhood already exceeds the limit are never probed point by
     point, so dense regions cost nothing beyond their cell rows.
     """
     keys = list(keys)
+    # With d = 0 only coinciding points are neighbours, and they are one
+    # weighted row already; the grid needs a positive side.
+    at_zero = coords.where(F.col("d") <= 0).select(*keys, "x", "y", "w", F.col("w").alias("neighbors"))
+    if limit is not None:
+        at_zero = at_zero.where(F.col("neighbors") <= limit)
+    coords = coords.where(F.col("d") > 0)
     # The coordinates and the cell summaries feed several branches below;
     # they are computed once and kept.
     coords = with_cells(coords).persist()
@@ -305,7 +311,7 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
     )
     if limit is not None:
         counted = counted.where(F.col("neighbors") <= limit)
-    return counted
+    return counted.unionByName(at_zero)
 
 
 def brute_force_neighbor_weights(coords: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -74,8 +74,9 @@ def events_kcenter_outliers(
     n_centers = centers.count()
     radii = KC.radius(KC.nearest_center(pts.drop("shard"), centers, ["g"], n_centers), ["g"]).persist()
     out = grid_counts_at(pts.drop("shard"), radii, ["g"], m, radii.count())
-    nc = centers.groupBy("g").agg(F.count(F.lit(1)).cast("int").alias("n_centers"))
-    return out.join(nc, "g").select("n_centers", "radius", "sure", "uncertain")
+    return out.select("radius", "sure", "uncertain", F.lit(int(n_centers)).alias("n_centers")).select(
+        "n_centers", "radius", "sure", "uncertain"
+    )
 
 
 def embedding_outliers(spark: SparkSession, folder: str, d: float = 0.05, m: int = 5) -> DataFrame:
@@ -84,11 +85,15 @@ def embedding_outliers(spark: SparkSession, folder: str, d: float = 0.05, m: int
     y = F.get(F.col("embedding"), 1).cast("double")
     pts = emb.where(finite(x) & finite(y)).select(F.lit(0).alias("g"), x.alias("x"), y.alias("y"), F.lit(float(d)).alias("d"))
     coords = O.merge_coincident(pts, ONE)
-    exact = O.neighbor_weights(coords, ONE, F.lit(int(m))).groupBy("g").agg(F.sum("w").cast("long").alias("exact"))
-    approx = O.approx_outlier_counts(_labelled(pts, m), ["g"])
-    return approx.join(exact, "g", "left").select(
-        "n_points", F.coalesce("exact", F.lit(0)).cast("long").alias("exact"), "sure", "uncertain"
-    )
+    exact = O.neighbor_weights(coords, ONE, F.lit(int(m))).select("g", F.lit(None).cast("long").alias("n_points"), F.col("w").alias("exact"), F.lit(None).cast("long").alias("sure"), F.lit(None).cast("long").alias("uncertain"))
+    approx = O.approx_outlier_counts(_labelled(pts, m), ["g"]).select("g", "n_points", F.lit(0).cast("long").alias("exact"), "sure", "uncertain")
+    # Both parts are summed in one aggregation instead of joined.
+    return approx.unionByName(exact).groupBy("g").agg(
+        F.max("n_points").alias("n_points"),
+        F.sum("exact").cast("long").alias("exact"),
+        F.max("sure").alias("sure"),
+        F.max("uncertain").alias("uncertain"),
+    ).select("n_points", "exact", "sure", "uncertain")
 
 
 def event_items(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:

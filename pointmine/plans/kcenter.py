@@ -81,7 +81,11 @@ def grid_counts_at(pts: DataFrame, radii: DataFrame, keys: Sequence[str], m, n_g
     gkeys = [*keys, "d"] if isinstance(m, int) else [*keys, "d", m]
     cells = O.grid_cell_counts(at, gkeys)
     counts = O.approx_outlier_counts(O.classify_cells(O.cell_neighborhoods(cells, gkeys), m_col), keys)
-    return radii.join(counts.drop("n_points"), keys, "left").select(*keys, "radius", "sure", "uncertain")
+    # One row per group from each side, combined by aggregation (groups
+    # without a grid keep null counts).
+    both = radii.select(*keys, "radius", F.lit(None).cast("long").alias("sure"), F.lit(None).cast("long").alias("uncertain"))
+    both = both.unionByName(counts.select(*keys, F.lit(None).cast("double").alias("radius"), "sure", "uncertain"))
+    return both.groupBy(*keys).agg(F.max("radius").alias("radius"), F.max("sure").alias("sure"), F.max("uncertain").alias("uncertain"))
 
 
 def kcenter_outliers(spark: SparkSession, folder: str, k: int = 10, shards: int = 4, m: int = 5) -> DataFrame:

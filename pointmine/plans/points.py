@@ -55,8 +55,15 @@ def top_outliers(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5, k
     )
 
 
+def positive_radius(d: float) -> float:
+    """The grid needs a positive radius; exact counts accept 0."""
+    if not d > 0:
+        raise ValueError(f"the grid radius must be positive, got {d}")
+    return float(d)
+
+
 def _cells(spark: SparkSession, folder: str, d: float) -> DataFrame:
-    return O.grid_cell_counts(set_points(spark, folder, d), SET)
+    return O.grid_cell_counts(set_points(spark, folder, positive_radius(d)), SET)
 
 
 def grid_cell_counts(spark: SparkSession, folder: str, d: float = 2.0) -> DataFrame:
@@ -86,7 +93,7 @@ def smallest_cells(spark: SparkSession, folder: str, d: float = 2.0, k: int = 10
 
 
 def outlier_report(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5) -> DataFrame:
-    pts = set_points(spark, folder, d)
+    pts = set_points(spark, folder, positive_radius(d))
     exact = (
         point_neighbors(pts, SET, F.lit(int(m))).groupBy("set_id").agg(F.count(F.lit(1)).alias("exact"))
     )
@@ -100,7 +107,7 @@ def outlier_report(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5)
 
 
 def point_outlier_labels(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5) -> DataFrame:
-    pts = set_points(spark, folder, d)
+    pts = set_points(spark, folder, positive_radius(d))
     labelled = O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, SET), SET), F.lit(int(m)))
     counted = point_neighbors(pts, SET)
     return O.with_cells(counted).join(labelled.select(*SET, "i", "j", "label"), [*SET, "i", "j"]).select(

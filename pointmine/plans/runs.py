@@ -97,8 +97,9 @@ def _outlier_parts(pts: DataFrame):
     """Labelled cells and exact outliers of every run; d and m are constant
     within a run, so they are part of its key."""
     keys = ["run_id", "d", "m"]
-    labelled = O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, keys), keys), F.col("m"))
-    outliers = point_neighbors(pts, keys, F.col("m"))
+    labelled = O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, keys), keys), F.col("m")).persist()
+    # Outlier rows feed both the counts and the first-k lists.
+    outliers = point_neighbors(pts, keys, F.col("m")).persist()
     return labelled, outliers
 
 

@@ -109,3 +109,16 @@ def test_cell_join_beyond_broadcast_bound(spark, monkeypatch):
     rows = [(i, (i % 9) * 0.01, (i // 9) * 0.01) for i in range(60)] + [(100 + i, 3.0 * i, 1.0) for i in range(8)]
     assert neighbors(spark, rows, 1.5) == brute(rows, 1.5)
     assert neighbors(spark, rows, 1.5, F.lit(3)) == {k: v for k, v in brute(rows, 1.5).items() if v <= 3}
+
+
+def test_zero_radius_counts_coinciding_points(spark):
+    rows = [(0, 1.0, 1.0), (1, 1.0, 1.0), (2, 0.0, 0.0), (3, -0.0, 0.0), (4, 5.0, 5.0)]
+    assert neighbors(spark, rows, 0.0) == {0: 2, 1: 2, 2: 2, 3: 2, 4: 1}
+    assert neighbors(spark, rows, 0.0, F.lit(1)) == {4: 1}
+
+
+def test_grid_rejects_zero_radius(spark, sf0001):
+    from pointmine.plans import points
+
+    with pytest.raises(ValueError):
+        points.grid_cell_counts(spark, sf0001, d=0.0)
