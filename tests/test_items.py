@@ -111,3 +111,17 @@ def test_stream_restart_neither_loses_nor_repeats(spark):
     job = stream_items(spark, src, dst)
     assert job.items().count() == 14
     assert job.items().select("seq").distinct().count() == 14
+
+
+def test_socket_batches_are_stamped_and_landed(spark):
+    from pointmine.streaming.socket import SocketItemJob
+
+    job = SocketItemJob(spark, tempfile.mkdtemp(prefix="socket-"), session_id=5, n=6)
+    # Two made-up micro-batches as a socket would deliver them, with one bad line.
+    job.process(spark.createDataFrame([("1",), ("2",), ("x",), ("1",)], "value STRING"), 0)
+    assert not job.enough()
+    job.process(spark.createDataFrame([("3",), ("07",), ("2",)], "value STRING"), 1)
+    assert job.enough()
+    got = [(r.seq, r.item) for r in job.items().orderBy("seq").collect()]
+    assert got == [(0, 1), (1, 2), (2, 1), (3, 3), (4, 7), (5, 2)]
+    assert [r.line for r in job.quarantine().collect()] == ["x"]
