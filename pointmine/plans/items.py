@@ -113,12 +113,13 @@ class FrequentResults:
 
 
 def session_results(spark: SparkSession, folder: str, p: FrequentParams, n: int | None = None) -> FrequentResults:
-    it = items(spark, folder).select("session_id", "seq", "item")
+    # The numbered items are kept first, so the parameter count below
+    # materialises them once for every later branch.
+    it = items(spark, folder).select("session_id", "seq", "item").persist()
     params = session_params(it, p, n).persist()
     n_groups = params.count()
     if n is not None:
-        it = FR.prefix(it, params, SESSION, n_groups)
-    it = it.persist()
+        it = FR.prefix(it, params, SESSION, n_groups).persist()
     max_m = int(params.agg(F.max("m")).first()[0] or 1)
     return FrequentResults(it, params, n_groups, SESSION, max_m)
 

@@ -334,7 +334,7 @@ def frequent_run_results(spark: SparkSession, folder: str, items: DataFrame | No
 
     _, valid, n_runs = _runs(spark, folder, "frequent")
     keys = ["run_id", "session_id"]
-    items = _run_items(spark, folder, valid, n_runs, items)
+    items = _run_items(spark, folder, valid, n_runs, items).persist()
     groups = items.select(*keys).distinct()
     params = FR.derive_params(
         groups.join(valid.select("run_id", "n", "phi", "epsilon", "delta", "seed"), "run_id")
@@ -378,11 +378,9 @@ def stream_distinct_job_table(spark: SparkSession, folder: str, items: DataFrame
     _, valid, n_runs = _runs(spark, folder, "distinct")
     items = _run_items(spark, folder, valid, n_runs, items)
     keys = ["run_id", "session_id"]
-    w = Window.partitionBy(*keys).orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    sizes = items.groupBy(*keys, "batch_time").agg(F.count(F.lit(1)).alias("size"))
     ledger = (
-        items.groupBy(*keys, "batch_time")
-        .agg(F.count(F.lit(1)).alias("size"))
-        .withColumn("total", F.sum("size").over(w))
+        I.running_totals(sizes, keys)
         .join(valid.select("run_id", "threshold"), "run_id")
         .where((F.col("total") - F.col("size")) < F.col("threshold"))
     )

@@ -7,8 +7,9 @@ session in (batch_time, pos) order without gaps:
     seq = offset of the batch within its session + rank of pos in the batch
 
 The batch offset is a running sum over per-batch counts (one row per batch,
-hundreds of times fewer than lines), and the rank is a window over one batch,
-so no step orders all lines of a session on one task.  All steps share one
+hundreds of times fewer than lines), itself taken in two levels (hourly
+buckets, then batches within a bucket), and the rank is a window over one
+batch, so no step orders all lines or all batches of a session on one task.  All steps share one
 hash partitioning of the lines on (session_id, batch_time).
 """
 
@@ -48,15 +49,34 @@ def rejected_item_lines(item_lines: DataFrame) -> DataFrame:
     return parsed_lines(item_lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")
 
 
+def running_totals(sizes: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds total, the running sum of size per keys in batch_time order
+    (including the row itself), to a frame of keys + batch_time + size.
+
+    The sum is taken in two levels so that no task orders all batches of a
+    long session: totals of hourly buckets are summed along each group (a
+    few rows per hour), then batches are summed within one bucket."""
+    sizes = sizes.withColumn("bucket", F.date_trunc("hour", F.col("batch_time")))
+    before = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = (
+        sizes.groupBy(*keys, "bucket")
+        .agg(F.sum("size").alias("bucket_size"))
+        .withColumn("bucket_offset", F.coalesce(F.sum("bucket_size").over(before), F.lit(0)))
+        .drop("bucket_size")
+    )
+    within = Window.partitionBy(*keys, "bucket").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sizes.join(buckets, [*keys, "bucket"])
+        .withColumn("total", (F.col("bucket_offset") + F.sum("size").over(within)).cast("long"))
+        .drop("bucket", "bucket_offset")
+    )
+
+
 def batch_sizes(valid: DataFrame) -> DataFrame:
     """session_id, batch_time, size, total (running size per session in
     batch_time order, including the batch itself)."""
-    w = Window.partitionBy("session_id").orderBy("batch_time").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        valid.groupBy(*BATCH_KEY)
-        .agg(F.count(F.lit(1)).alias("size"))
-        .withColumn("total", F.sum("size").over(w))
-    )
+    sizes = valid.groupBy(*BATCH_KEY).agg(F.count(F.lit(1)).alias("size"))
+    return running_totals(sizes, ["session_id"]).select(*BATCH_KEY, "size", "total")
 
 
 def number_items(valid: DataFrame) -> DataFrame:
