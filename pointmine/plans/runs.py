@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pointmine.functions.geometry import finite
 from pointmine.operators import frequent as FR
 from pointmine.operators import outliers as O
 from pointmine.operators.groups import attach
