@@ -60,3 +60,27 @@ def rejected_point_lines(point_lines: DataFrame) -> DataFrame:
     return parse_point_lines(point_lines).where(
         F.col("reason").isNotNull() & (F.col("reason") != "blank")
     ).select("file_name", "line_no", "set_id", "line", "reason")
+
+
+def read_point_text(spark, path: str, set_id: int | None = None, landed_at=None) -> DataFrame:
+    """Raw headerless point text files under path as point_lines rows:
+    file_name, line_no (1-based), line, set_id, landed_at.
+
+    Each file is read whole (wholetext) with a declared one-column schema and
+    split into numbered lines, so line numbers are exact; files are spread
+    over tasks, one file per row.  A final newline does not add a line."""
+    raw = (
+        spark.read.schema("value STRING")
+        .text(path, wholetext=True)
+        .select(F.col("_metadata.file_path").alias("file_name"), "value")
+    )
+    split = raw.select("file_name", F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1).alias("parts"))
+    lines = split.selectExpr("file_name", "posexplode(parts) AS (pos, line)")
+    stamp = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
+    return lines.select(
+        "file_name",
+        (F.col("pos") + 1).cast("long").alias("line_no"),
+        "line",
+        F.lit(set_id).cast("long").alias("set_id"),
+        stamp.alias("landed_at"),
+    )

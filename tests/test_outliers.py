@@ -122,3 +122,16 @@ def test_grid_rejects_zero_radius(spark, sf0001):
 
     with pytest.raises(ValueError):
         points.grid_cell_counts(spark, sf0001, d=0.0)
+
+
+def test_read_point_text_files(spark, tmp_path):
+    from pointmine.sources.points import read_point_text, read_points, rejected_point_lines
+
+    # Made-up point files: a header, blank and bad lines, odd spacing.
+    (tmp_path / "a.csv").write_text("x,y\n1.5,2\n\n 3 ,\t-4e1\n1,\n")
+    (tmp_path / "b.csv").write_text("0.5,0.25\r\nnan,1\r\n7,8,9")
+    lines = read_point_text(spark, str(tmp_path), set_id=3, landed_at="2026-01-05 00:00:00")
+    got = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.x, r.y) for r in read_points(lines).collect())
+    assert got == [("a.csv", 2, 1.5, 2.0), ("a.csv", 4, 3.0, -40.0), ("b.csv", 1, 0.5, 0.25)]
+    bad = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in rejected_point_lines(lines).collect())
+    assert bad == [("a.csv", 1), ("a.csv", 5), ("b.csv", 2), ("b.csv", 3)]
