@@ -152,20 +152,19 @@ def farthest_first(
     k_col = F.lit(int(k)) if isinstance(k, int) else F.col(k)
     pts = pts.select(*keys, *_payload(ids), k_col.cast("long").alias("_k")).where(F.col("_k") >= 1)
     schema = _schema(pts, keys, ids)
+    # One job sizes every group; groups above the bound take the
+    # distributed path, so no Python worker ever holds more than the bound.
     sizes = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).persist()
-    n_groups = sizes.count()
-    large = sizes.where(F.col("_n") > LOCAL_MAX_POINTS).drop("_n").persist()
-    n_large = large.count()
-    if n_large == 0:
+    stats = sizes.agg(F.count(F.lit(1)).alias("groups"), F.max("_n").alias("largest")).first()
+    if (stats["largest"] or 0) <= LOCAL_MAX_POINTS:
         local = pts
         result = None
     else:
-        tagged = attach(pts, sizes, keys, n_groups)
+        tagged = attach(pts, sizes, keys, int(stats["groups"]))
         local = tagged.where(F.col("_n") <= LOCAL_MAX_POINTS).drop("_n")
         result = _distributed(tagged.where(F.col("_n") > LOCAL_MAX_POINTS).drop("_n"), keys, ids, schema)
     small = local.groupBy(*keys).applyInPandas(_local_kernel(keys, ids), schema)
     sizes.unpersist()
-    large.unpersist()
     return small if result is None else small.unionByName(result)
 
 

@@ -235,6 +235,9 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
     limit, only rows with neighbors <= limit are returned, and cells whose
     full neighbourhood already exceeds the limit are never probed point by
     point, so dense regions cost nothing beyond their cell rows.
+
+    The coordinate rows and cell summaries are persisted because several
+    branches read them; they stay cached while the result is in use.
     """
     keys = list(keys)
     # With d = 0 only coinciding points are neighbours, and they are one

@@ -106,7 +106,6 @@ class ItemStreamJob:
     # -- micro-batch ---------------------------------------------------------
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         new = batch.dropDuplicates(LINE_KEY).withColumn("day", F.to_date("batch_time")).persist()
         days = [r[0] for r in new.select("day").distinct().collect()]
         landed = self._read("lines")
@@ -147,7 +146,6 @@ class ItemStreamJob:
             touched.unpersist()
         parsed.unpersist()
         new.unpersist()
-        spark.catalog.clearCache()
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         """Runs the stream to the end of the available input (or until

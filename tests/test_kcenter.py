@@ -81,3 +81,16 @@ def test_nearest_center_and_radius(spark):
     cs = [(r.rank, r.x) for r in centers.collect()]
     want = max(min(abs(x - cx) for _, cx in cs) for _, x, _ in rows)
     assert math.isclose(radius, want)
+
+
+def test_large_groups_take_the_distributed_path(spark, monkeypatch):
+    # With a bound of 50 points, the 300-point group runs distributed rounds
+    # and the small group the local kernel; both match the reference.
+    rnd = random.Random(11)
+    big = [(i, float(rnd.randint(-40, 40)), float(rnd.randint(-40, 40))) for i in range(300)]
+    small = [(1000 + i, float(i), 1.0) for i in range(20)]
+    monkeypatch.setattr(KC, "LOCAL_MAX_POINTS", 50)
+    df = frame(spark, big).union(frame(spark, small).withColumn("set_id", F.lit(2).cast("long")))
+    out = KC.farthest_first(df, ["set_id"], 6)
+    assert [r.point_id for r in out.where("set_id = 1").orderBy("rank").collect()] == traverse(big, 6)
+    assert [r.point_id for r in out.where("set_id = 2").orderBy("rank").collect()] == traverse(small, 6)
