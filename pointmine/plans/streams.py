@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pointmine.functions.seeded import seeded_uniform
 from pointmine.operators.ranking import first_k
 from pointmine.session import work_dir
+from pointmine.sources import items as I
 from pointmine.sources.tables import read_table
 from pointmine.streaming import items as ST
 from pointmine.streaming.items import ItemStreamJob
@@ -73,6 +74,45 @@ def distinct_state(items: DataFrame) -> DataFrame:
     return items.groupBy("session_id", "item").agg(F.min("seq").alias("first_seq"))
 
 
+def ledger_state(threshold: int):
+    """Batch ledger of the touched sessions: size, running total and whether
+    the batch is accepted before the threshold (the crossing batch whole)."""
+
+    def fn(items: DataFrame) -> DataFrame:
+        return I.batch_sizes(items).withColumn("accepted", (F.col("total") - F.col("size")) < F.lit(int(threshold)))
+
+    return fn
+
+
+def summary_state(threshold: int):
+    """Items processed, distinct items and the largest item over the accepted
+    batches of each touched session."""
+
+    def fn(items: DataFrame) -> DataFrame:
+        ledger = I.batch_sizes(items).where((F.col("total") - F.col("size")) < F.lit(int(threshold)))
+        accepted = items.join(ledger.select("session_id", "batch_time"), ["session_id", "batch_time"], "left_semi")
+        per_item = accepted.groupBy("session_id", "item").agg(F.count(F.lit(1)).alias("c"))
+        return per_item.groupBy("session_id").agg(
+            F.sum("c").cast("long").alias("n_processed"),
+            F.count(F.lit(1)).alias("n_distinct"),
+            F.max("item").alias("largest"),
+        )
+
+    return fn
+
+
+def stream_batch_sizes(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
+    """The batch ledger kept by the landing stream, keyed by batch, so a
+    replayed batch is never counted twice."""
+    job = _run(spark, folder, "stream_batch_sizes", {"ledger": ledger_state(threshold)})
+    return job.state("ledger").select("session_id", "batch_time", "size", "total", "accepted")
+
+
+def stream_distinct_summary(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
+    job = _run(spark, folder, "stream_distinct_summary", {"summary": summary_state(threshold)})
+    return job.state("summary").select("session_id", "n_processed", "n_distinct", "largest")
+
+
 def read_item_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed, de-duplicated, parsed and numbered items of the stream."""
     job = _run(spark, folder, "read_item_stream")
