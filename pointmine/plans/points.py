@@ -168,3 +168,20 @@ def point_set_overview(spark: SparkSession, folder: str) -> DataFrame:
         "min_y",
         "max_y",
     )
+
+
+def outliers_by_source(spark: SparkSession, folder: str, d: float = 2.0, m: int = 5) -> DataFrame:
+    """Per point set and reporting device (source; null as 'unknown'): usable
+    points, exact outliers and their share, to spot devices whose readings
+    stand apart from their set.  Neighbours are counted within the whole set,
+    whatever device reported them."""
+    pts = S.usable_points(read_table(spark, folder, "points")).select(
+        "point_id", "set_id", "x", "y", F.coalesce("source", F.lit("unknown")).alias("source")
+    ).withColumn("d", F.lit(float(d)))
+    outliers = point_neighbors(pts.drop("source"), SET, F.lit(int(m))).select("point_id", F.lit(1).alias("outlier"))
+    return (
+        pts.join(outliers, "point_id", "left")
+        .groupBy("set_id", "source")
+        .agg(F.count(F.lit(1)).alias("n_points"), F.count("outlier").alias("n_outliers"))
+        .withColumn("outlier_share", F.col("n_outliers") / F.col("n_points").cast("double"))
+    )
