@@ -18,6 +18,7 @@ from pointmine.operators import kcenter as KC
 from pointmine.operators import outliers as O
 from pointmine.operators.ranking import first_k
 from pointmine.plans.kcenter import grid_counts_at
+from pointmine.plans.points import point_neighbors
 from pointmine.sources.tables import read_table
 
 ONE = ["g", "d"]
@@ -41,9 +42,7 @@ def events_approx_outliers(spark: SparkSession, folder: str, d: float = 5.0, m:
 
 
 def _event_neighbors(pts: DataFrame, limit=None) -> DataFrame:
-    coords = O.merge_coincident(pts, ONE)
-    counted = O.neighbor_weights(coords, ONE, limit).drop("w")
-    return pts.join(counted, [*ONE, "x", "y"])
+    return point_neighbors(pts, ONE, limit)
 
 
 def events_exact_outliers(spark: SparkSession, folder: str, d: float = 5.0, m: int = 5) -> DataFrame:

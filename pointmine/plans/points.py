@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pointmine.functions.geometry import usable
 from pointmine.operators import outliers as O
+from pointmine.operators.groups import attach_sized
 from pointmine.operators.ranking import first_k
 from pointmine.sources import points as S
 from pointmine.sources.tables import read_table
@@ -24,10 +25,12 @@ def set_points(spark: SparkSession, folder: str, d: float | None = None) -> Data
 
 def point_neighbors(pts: DataFrame, keys: list[str], limit=None) -> DataFrame:
     """Neighbour count of every point row (or only of rows within the limit),
-    computed once per distinct coordinate and joined back to the rows."""
+    computed once per distinct coordinate and joined back to the rows.  Each
+    coordinate knows how many rows share it (w), so a coordinate repeated
+    millions of times is split over tasks in the join back."""
     coords = O.merge_coincident(pts, keys)
-    counted = O.neighbor_weights(coords, keys, limit).drop("w")
-    return pts.join(counted, [*keys, "x", "y"])
+    counted = O.neighbor_weights(coords, keys, limit).persist()
+    return attach_sized(pts, counted, [*keys, "x", "y"], counted.count(), "w")
 
 
 def count_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -135,3 +135,15 @@ def test_read_point_text_files(spark, tmp_path):
     assert got == [("a.csv", 2, 1.5, 2.0), ("a.csv", 4, 3.0, -40.0), ("b.csv", 1, 0.5, 0.25)]
     bad = sorted((r.file_name.rsplit("/", 1)[-1], r.line_no) for r in rejected_point_lines(lines).collect())
     assert bad == [("a.csv", 1), ("a.csv", 5), ("b.csv", 2), ("b.csv", 3)]
+
+
+def test_join_back_splits_a_repeated_coordinate(spark, monkeypatch):
+    # A coordinate shared by many rows is split over salts when joined back.
+    from pointmine.operators import groups
+    from pointmine.plans.points import point_neighbors
+
+    monkeypatch.setattr(groups, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(groups, "HOT_ROWS", 4)
+    rows = [(i, 1.0, 1.0) for i in range(30)] + [(100, 1.5, 1.0), (101, 9.0, 9.0)]
+    got = {r.point_id: r.neighbors for r in point_neighbors(frame(spark, rows, 1.0), ["set_id", "d"]).collect()}
+    assert got == brute(rows, 1.0)
