@@ -58,7 +58,10 @@ class FrequentResults:
     max_m: int
 
     def counts(self) -> DataFrame:
-        return FR.item_counts(self.items, self.keys)
+        """Exact counts, computed once and kept: several results read them."""
+        if getattr(self, "_counts", None) is None:
+            self._counts = FR.item_counts(self.items, self.keys).persist()
+        return self._counts
 
     def truth(self) -> DataFrame:
         return FR.frequent_items(self.counts(), self.params, self.keys, self.n_groups)
