@@ -55,7 +55,8 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=4)
-def _byte_codes(blank: bytes) -> np.ndarray:
+def byte_codes(blank: bytes = b"") -> np.ndarray:
+    """A random 64-bit number for each byte; zero for blank ones."""
     codes = mix(np.arange(1, 257, dtype=U64) * U64(_BASE))
     codes[np.frombuffer(blank, np.uint8)] = 0
     return codes
@@ -96,7 +97,7 @@ def words(offsets: np.ndarray, data: np.ndarray, hashed: bool = True) -> tuple[n
     first = np.searchsorted(starts, offsets)
     if not len(starts) or not hashed:
         return starts, ends, np.empty(0, U64), first
-    terms = _byte_codes(SPACES)[data]
+    terms = byte_codes(SPACES)[data]
     terms *= powers(len(data))
     sums = np.add.reduceat(terms, starts)
     sums *= powers(len(data), inverse=True)[starts]

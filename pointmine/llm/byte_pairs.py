@@ -12,7 +12,8 @@ import json
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,8 @@ from pointmine.llm.lexicon import Lexicon, compile_lexicon, mapped, share
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: From U+0530 on, scripts hold letters that are newer than the tokenizer library's Unicode tables.
 NEWER = re.compile("[\u0530-\U0010ffff]")
+#: Bytes from which a piece is merged alone.
+LONG = 200
 #: Pieces remembered by a Python process.
 REMEMBERED = 600_000
 #: The encoder that this process used last, by the name of its lexicon; later tasks go on with what it remembers.
@@ -69,30 +72,63 @@ class Vocabulary:
         own = {b: ids[c] for c, b in names.items()}
         return cls(tokens, [own[b] for b in range(256)], merges, specials)
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
-        """Token ids of one piece: join the leftmost pair of lowest rank until no pair can be joined."""
-        ids = [self.bytes_[b] for b in piece]
-        if len(ids) > 200:
-            return self._merge_long(ids)
-        ranked, none = self.merges.get, (len(self.merges), -1)
-        pairs = [ranked(p, none) for p in zip(ids, ids[1:])]
-        while pairs:
-            best = min(pairs)
-            if best is none:
-                break
-            i = pairs.index(best)
-            ids[i : i + 2] = best[1:]
-            del pairs[i]
-            if i:
-                pairs[i - 1] = ranked((ids[i - 1], ids[i]), none)
-            if i < len(pairs):
-                pairs[i] = ranked((ids[i], ids[i + 1]), none)
-        return tuple(ids)
+    def merge(self, pieces: list[bytes]) -> list[tuple[int, ...]]:
+        """Token ids of each piece: join its leftmost pair of lowest rank until no pair can be joined.
+
+        All pieces take one step at a time together; long ones go alone.
+        """
+        long = {i: self._merge_long([self.bytes_[b] for b in p]) for i, p in enumerate(pieces) if len(p) > LONG}
+        sizes = np.array([0 if i in long else len(p) for i, p in enumerate(pieces)], np.int64)
+        ids = np.array(self.bytes_)[np.frombuffer(b"".join(p for p in pieces if len(p) <= LONG), np.uint8)]
+        piece = np.repeat(np.arange(len(pieces)), sizes)
+        keys, ranks, joined = self.table
+        none = len(self.merges)
+
+        def ranked(i: np.ndarray) -> np.ndarray:
+            """Rank of the pair that starts at each place."""
+            j = np.minimum(i + 1, len(ids) - 1)
+            pair = ids[i] << 32 | ids[j]
+            at = np.minimum(np.searchsorted(keys, pair), none - 1)
+            return np.where((keys[at] == pair) & (piece[i] == piece[j]) & (i != j), ranks[at], none)
+
+        rank = ranked(np.arange(len(ids)))
+        done_pieces, done_ids = [piece[:0]], [ids[:0]]
+        while len(ids):
+            first = np.flatnonzero(np.diff(piece, prepend=-1))
+            low = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(ids))))
+            over = low == none
+            if over.any():
+                done_pieces.append(piece[over])
+                done_ids.append(ids[over])
+                ids, piece, rank, low = ids[~over], piece[~over], rank[~over], low[~over]
+            at = np.flatnonzero(rank == low)
+            at = at[np.diff(piece[at], prepend=-1) != 0]  # the leftmost of each piece
+            ids[at] = joined[rank[at]]
+            keep = np.ones(len(ids), bool)
+            keep[at + 1] = False
+            ids, piece, rank = ids[keep], piece[keep], rank[keep]
+            at -= np.arange(len(at))  # one symbol less for every join before
+            rank[at] = ranked(at)
+            left = at[at > 0] - 1
+            rank[left] = ranked(left)
+        piece, ids = np.concatenate(done_pieces), np.concatenate(done_ids)
+        order = np.argsort(piece, kind="stable")
+        ends = np.cumsum(np.bincount(piece, minlength=len(pieces))).tolist()
+        flat = ids[order].tolist()
+        return [long[i] if i in long else tuple(flat[a:b]) for i, (a, b) in enumerate(zip([0, *ends], ends))]
+
+    @cached_property
+    def table(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs that can be joined, in order, with their ranks; and the id that each rank makes."""
+        pairs = np.array([a << 32 | b for a, b in self.merges], np.int64)
+        order = np.argsort(pairs)
+        ranks, made = np.array(list(self.merges.values()), np.int64).T
+        joined = np.zeros(len(pairs), np.int64)
+        joined[ranks] = made
+        return pairs[order], ranks[order], joined
 
     def _merge_long(self, ids: list[int]) -> tuple[int, ...]:
-        """The same for long pieces, with a queue of pairs instead of a scan per merge."""
-        from heapq import heapify, heappop, heappush
-
+        """The same for one long piece, with a queue of its pairs."""
         after, before = [*range(1, len(ids)), -1], [*range(-1, len(ids) - 1)]
         queue = [(*self.merges[p], i, p) for i, p in enumerate(zip(ids, ids[1:])) if p in self.merges]
         heapify(queue)
@@ -139,8 +175,10 @@ class Encoder:
             self.known.clear()
             new = list(set().union(*cut))
         raw = [piece.encode() for piece in new]
-        for piece, data, place in zip(new, raw, self.lexicon.find(raw).tolist(), strict=True):
-            self.known[piece] = self.lexicon.of(place) if place >= 0 else self.vocabulary.merge(data)
+        places = self.lexicon.find(raw).tolist()
+        self.known |= {piece: self.lexicon.of(place) for piece, place in zip(new, places, strict=True) if place >= 0}
+        unseen = [i for i, place in enumerate(places) if place < 0]
+        self.known |= zip([new[i] for i in unseen], self.vocabulary.merge([raw[i] for i in unseen]), strict=True)
         if self.special:
             self.known |= {text: (number,) for text, number in self.vocabulary.specials.items()}
         for own in cut:
@@ -182,8 +220,8 @@ def frequent_words(docs: DataFrame, share_of_words: float = 1e-6) -> list[str]:
 def shared_encoder(docs: DataFrame, vocabulary: Vocabulary):
     """A function that gives each task its encoder; its lexicon holds the frequent words of `docs`."""
     spark = docs.sparkSession
-    frequent = {p for word in frequent_words(docs) for start in ("", " ") for p in pieces(start + word)}
-    name = share(spark, compile_lexicon({p.encode(): vocabulary.merge(p.encode()) for p in frequent}))
+    frequent = list({p.encode() for word in frequent_words(docs) for start in ("", " ") for p in pieces(start + word)})
+    name = share(spark, compile_lexicon(dict(zip(frequent, vocabulary.merge(frequent), strict=True))))
     sent = spark.sparkContext.broadcast(vocabulary)
 
     def encoder() -> Encoder:
@@ -195,7 +233,7 @@ def shared_encoder(docs: DataFrame, vocabulary: Vocabulary):
     return encoder
 
 
-def text_groups(column: pa.Array, size: int = 200) -> Iterator[list[str]]:
+def text_groups(column: pa.Array, size: int = 500) -> Iterator[list[str]]:
     """Texts of a column in small lists; null counts as empty."""
     for i in range(0, len(column), size):
         yield [x or "" for x in column.slice(i, size).to_pylist()]

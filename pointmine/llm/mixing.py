@@ -1,8 +1,7 @@
 """Mix document sources to target weights.
 
 The words that a source gives are a quota of blocks: its documents fall into
-blocks by a hash, and whole blocks are drawn in a seeded random order until the
-source's target is met.  A binary tree then splits the quotas of all sources
+blocks by a hash, and whole blocks are drawn until the source's target is met.  A binary tree then splits the quotas of all sources
 among the output shards.  Each split is one multivariate hypergeometric draw,
 which is how a shuffled deck of all drawn blocks would fall into two halves, so
 every shard is a fair sample of the whole mix, and quotas stay exact.
@@ -61,15 +60,22 @@ def share_targets(sizes: Sequence[int], weights: Sequence[float], total: float,
 
 
 def draw_blocks(words: np.ndarray, target: float, rng: np.random.Generator) -> list[tuple[int, int]]:
-    """(block, round) draws of one source: full rounds, then blocks in random order that fit what is left."""
+    """(block, round) draws of one source: full rounds of all blocks, then as many as the rest of the target needs.
+
+    The rest is taken evenly over blocks of all sizes, large ones first, so that
+    small ones make up for what a large one misses or exceeds.
+    """
     total = int(words.sum())
     rounds = int(target // total) if total else 0
     draws = [(int(b), r) for r in range(rounds) for b in rng.permutation(len(words))]
-    left = target - rounds * total
-    for b in rng.permutation(len(words)):
-        if words[b] and words[b] <= 2 * left:  # nearer to the target with the block than without it
-            draws.append((int(b), rounds))
-            left -= words[b]
+    share = target / total - rounds if total else 0
+    order = rng.permutation(len(words))
+    seen = taken = 0
+    for b in order[np.argsort(-words[order], kind="stable")].tolist():
+        seen += words[b]
+        if words[b] and taken + words[b] / 2 <= share * seen:
+            draws.append((b, rounds))
+            taken += words[b]
     return draws
 
 
