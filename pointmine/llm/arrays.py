@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 U64 = np.uint64
 #: Bytes that separate words: space, tab, line feed, vertical tab, form feed, carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
-#: Bytes of text handled at once.
-SLICE_BYTES = 4_000_000
+#: Bytes of text handled at once: few enough for their arrays to stay in a core's cache.
+SLICE_BYTES = 100_000
 
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 

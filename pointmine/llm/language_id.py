@@ -27,6 +27,8 @@ UNIT = 4096
 #: What stands before the first byte of a text.
 PAD = 0x20
 UNKNOWN = "und"
+#: Bytes of text handled at once; grams that the table lacks are looked up together.
+SLICE_BYTES = 4_000_000
 
 _SLOT_BITS = 20
 _SLOT_FACTOR = np.uint32(0x9E3779B1)
@@ -133,7 +135,7 @@ class LanguageModel:
     def predict(self, column: pa.Array) -> tuple[list[str], list[float]]:
         """Language and confidence of each text; `und` and 0 for a text without a letter."""
         languages, scores = [], []
-        for first, offsets, data in text_slices(column):
+        for first, offsets, data in text_slices(column, SLICE_BYTES):
             lengths = self.code_lengths(offsets, data) / UNIT
             letters = np.concatenate([[0], np.cumsum(_LETTERS[data])])
             ascii_letters = letters[offsets[1:]] - letters[offsets[:-1]]
@@ -174,7 +176,7 @@ def train(docs: DataFrame, per_language: int = 3000) -> LanguageModel:
         for batch in batches:
             names = np.array(batch.column("lang").to_pylist(), object)
             for name in sorted(set(names)):
-                for _, offsets, data in text_slices(batch.column("text").filter(pa.array(names == name))):
+                for _, offsets, data in text_slices(batch.column("text").filter(pa.array(names == name)), SLICE_BYTES):
                     grams, starts = followers(offsets, data)
                     keep = np.ones(len(grams), bool)
                     keep[(starts[:, None] + np.arange(ORDER)).ravel()] = False

@@ -5,8 +5,9 @@ compare are first brought together.  Each window of the given length is
 represented by the run of GRAM bytes in it with the smallest hash, its anchor;
 equal windows have equal anchors.  Neighbouring windows with the same anchor form
 a zone.  Zones whose anchor occurs only once are unique.  The others meet by
-anchor, equal zones are merged, and an enhanced suffix array of what is left
-lists the maximal repeats with all their occurrences.
+anchor, equal zones are merged, and an enhanced suffix array of the rest lists the
+maximal repeats with all their occurrences.  It needs only suffixes at which
+zones, aligned at their anchor, begin to agree.
 """
 
 from __future__ import annotations
@@ -19,103 +20,116 @@ import zstandard
 from pyspark.sql import DataFrame
 
 from pointmine.llm import chunks
-from pointmine.llm.arrays import byte_codes, runs
-from pointmine.llm.suffixes import repeated_bytes
+from pointmine.llm.arrays import byte_codes, mix, runs, text_slices
+from pointmine.llm.suffixes import repeated_parts, shared_starts
 
 GRAM = 32
-#: Bytes of zones whose suffixes are sorted at once.
-SORTED_BYTES = 1_000_000
+#: Zones whose suffixes are sorted at once; zones with the same anchor stay together.
+SORTED_ZONES = 20_000
 
 
 class ChunkZones:
     """The texts of a chunk as one array, and its zones for windows of a length."""
 
     def __init__(self, texts: pa.Table, length: int):
-        encoded = [x.as_py().encode() for x in texts.column("text")]
-        self.whole = b"".join(encoded)
-        self.ends = np.cumsum([len(x) for x in encoded], dtype=np.int64)
+        parts, sizes, whole, first = [], [], [], 0
+        for _, offsets, data in text_slices(texts.column("text")):
+            parts.append([x + first * moves for x, moves in zip(_zones(offsets, data, length), (1, 1, 0, 0), strict=True)])
+            sizes.append(np.diff(offsets))
+            whole.append(data.tobytes())
+            first += len(data)
+        self.whole = b"".join(whole)
         self.data = np.frombuffer(self.whole, np.uint8)
-        hashes = runs(byte_codes()[self.data], GRAM)
-        # The smallest hash of each window, the leftmost of equal ones: a text's own positions do not matter.
-        best = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
-        span, width = length - GRAM + 1, 1
-        while 2 * width <= span:
-            best = np.minimum(best[:-width], best[width:])
-            width *= 2
-        if width < span:
-            best = np.minimum(best[: max(0, len(best) - (span - width))], best[span - width :])
-        starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip([0, *self.ends[:-1].tolist()], self.ends.tolist(), strict=True) if b - a >= length] or [np.empty(0, np.int64)])
-        anchors = (best[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        opens = np.ones(len(starts), bool)
-        opens[1:] = (np.diff(anchors) != 0) | (np.diff(starts) != 1)
-        first = np.flatnonzero(opens)
-        self.starts = starts[first]
-        self.stops = starts[np.append(first[1:], len(starts))[: len(first)] - 1] + length
-        self.hashes = hashes[anchors[first]]
+        self.ends = np.cumsum(np.concatenate([*sizes, np.empty(0, np.int64)]))
+        parts = parts or [_zones(np.zeros(1, np.int64), self.data, length)]
+        self.starts, self.stops, self.anchors, self.hashes = (np.concatenate(x) for x in zip(*parts, strict=True))
 
     def zone(self, i: int) -> bytes:
         return self.whole[self.starts[i] : self.stops[i]]
 
 
+def _zones(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of each zone, where its anchor lies in it, and the hash of the anchor."""
+    hashes = runs(byte_codes()[data], GRAM)
+    # The smallest hash of each window, the leftmost of equal ones: a text's own positions do not matter.
+    best = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
+    span, width = length - GRAM + 1, 1
+    while 2 * width <= span:
+        best = np.minimum(best[:-width], best[width:])
+        width *= 2
+    if width < span:
+        best = np.minimum(best[: max(0, len(best) - (span - width))], best[span - width :])
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+    starts = np.flatnonzero(left >= length)
+    anchors = (best[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)
+    opens = np.ones(len(starts), bool)
+    opens[1:] = (np.diff(anchors) != 0) | (np.diff(starts) != 1)
+    first = np.flatnonzero(opens)
+    last = np.append(first, len(starts))[1:] - 1
+    anchors = anchors[first]
+    # Smallest hashes are small numbers; as keys they must spread.
+    return starts[first], starts[last] + length, anchors - starts[first], mix(hashes[anchors])
+
+
+#: What is sent of a zone besides its bytes.
+_ZONE = np.dtype([("hash", np.uint64), ("number", np.uint32), ("size", np.uint32), ("anchor", np.uint32), ("twice", np.uint32)])
+
+
 def _pack_zones(chunk: int, buckets: int, own: ChunkZones, wanted: np.ndarray) -> pa.Table:
-    """Different zones of the chunk by bucket: anchor hash, number, size, whether it occurs twice here, and the bytes."""
+    """The different zones of a chunk by bucket, each with its bytes and whether it occurs twice here."""
     seen: dict[tuple[int, bytes], int] = {}
-    twice = set()
-    for i in wanted.tolist():
-        at = seen.setdefault((int(own.hashes[i]), own.zone(i)), i)
-        if at != i:
-            twice.add(at)
+    twice = np.zeros(len(own.hashes), bool)
+    for i, key in zip(wanted.tolist(), zip(own.hashes[wanted].tolist(), map(own.zone, wanted.tolist()), strict=True), strict=True):
+        at = seen.setdefault(key, i)
+        twice[at] |= at != i
     numbers = np.array(list(seen.values()), np.int64)
     packed = chunks.pack(chunk, buckets, own.hashes[numbers], numbers)
     blocks = []
     for block in packed.column("block").to_pylist():
         count = len(block) // 12
-        own_numbers = np.frombuffer(block, np.uint32, count, 8 * count).tolist()
-        zones = [own.zone(i) for i in own_numbers]
-        sizes = np.array([len(z) for z in zones], np.uint32)
-        flags = np.array([i in twice for i in own_numbers], np.uint8)
-        blocks.append(zstandard.compress(np.uint32(count).tobytes() + block + sizes.tobytes() + flags.tobytes() + b"".join(zones), 1))
+        zones = np.empty(count, _ZONE)
+        zones["hash"] = np.frombuffer(block, np.uint64, count)
+        zones["number"] = found = np.frombuffer(block, np.uint32, count, 8 * count)
+        zones["size"] = own.stops[found] - own.starts[found]
+        zones["anchor"], zones["twice"] = own.anchors[found], twice[found]
+        blocks.append(zstandard.compress(np.uint32(count).tobytes() + zones.tobytes() + b"".join(map(own.zone, found.tolist())), 1))
     return packed.set_column(2, "block", pa.array(blocks, pa.binary()))
 
 
 def _compare_zones(rows: pa.Table, length: int) -> pa.Table:
     """Answer each chunk with (zone number, start, end) of the repeated parts of its zones."""
-    merged: dict[int, dict[bytes, list]] = {}  # anchor hash -> zone -> [occurs twice, (chunk, number), ...]
+    merged: dict[int, dict[bytes, list]] = {}  # anchor hash -> zone -> [place of the anchor, occurs twice, (chunk, number), ...]
     for chunk, block in zip(rows.column("chunk").to_pylist(), rows.column("block").to_pylist(), strict=True):
         block = zstandard.decompress(block)
         count = int(np.frombuffer(block, np.uint32, 1)[0])
-        hashes = np.frombuffer(block, np.uint64, count, 4).tolist()
-        numbers, sizes = (np.frombuffer(block, np.uint32, count, 4 + k * count).tolist() for k in (8, 12))
-        flags, at = block[4 + 16 * count : 4 + 17 * count], 4 + 17 * count
-        for anchor, number, size, twice in zip(hashes, numbers, sizes, flags, strict=True):
-            zone = merged.setdefault(anchor, {}).setdefault(block[at : at + size], [False])
-            zone[0] |= bool(twice) or len(zone) > 1
+        at = 4 + count * _ZONE.itemsize
+        for hash_, number, size, anchor, twice in np.frombuffer(block, _ZONE, count, 4).tolist():
+            zone = merged.setdefault(hash_, {}).setdefault(block[at : at + size], [anchor, False])
+            zone[1] |= bool(twice) or len(zone) > 2
             zone.append((chunk, number))
             at += size
     found: dict[int, list[tuple[int, int, int]]] = {}
 
-    def tell(zone: list, start: int, end: int) -> None:
-        for chunk, number in zone[1:]:
-            found.setdefault(chunk, []).append((number, start, end))
-
-    batch: list[tuple[bytes, list]] = []
-    held = 0
-    for zones in [*merged.values(), None]:
-        if zones is None or held > SORTED_BYTES:
-            data = np.frombuffer(b"".join(text for text, _ in batch), np.uint8)
-            sizes = np.array([len(text) for text, _ in batch], np.int64)
-            covered = repeated_bytes(data, sizes, length)
-            ends = np.cumsum(sizes)
-            for (_, zone), a, b in zip(batch, (ends - sizes).tolist(), ends.tolist(), strict=True):
-                for start, end in chunks.spans(covered[a:b]):
-                    tell(zone, start, end)
-            batch, held = [], 0
-        for text, zone in (zones or {}).items():
-            if zone[0]:
-                tell(zone, 0, len(text))  # the whole zone occurs again
-            if len(zones) > 1:
-                batch.append((text, zone))
-                held += len(text)
+    def tell(zone: list, parts: list[tuple[int, int]]) -> None:
+        for chunk, number in zone[2:]:
+            found.setdefault(chunk, []).extend((number, start, end) for start, end in parts)
+
+    texts: list[bytes] = []
+    zones: list[list] = []
+    groups: list[int] = []
+    for group, own in enumerate([*merged.values(), None]):
+        if own is None or len(texts) > SORTED_ZONES:
+            starts = shared_starts(texts, [z[0] for z in zones], groups, length)
+            for i, parts in repeated_parts(texts, starts, length).items():
+                tell(zones[i], parts)
+            texts, zones, groups = [], [], []
+        for text, zone in (own or {}).items():
+            if zone[1]:
+                tell(zone, [(0, len(text))])  # all of it occurs again
+            if len(own) > 1:
+                texts.append(text)
+                zones.append(zone)
+                groups.append(group)
     order = sorted(found)
     blocks = [np.array(found[c], np.uint32).tobytes() for c in order]
     return pa.table([pa.array([0] * len(order), pa.int32()), pa.array(order, pa.int64()), pa.array(blocks, pa.binary())], names=["bucket", "chunk", "block"])

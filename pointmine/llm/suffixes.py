@@ -1,104 +1,84 @@
-"""Maximal repeats from an enhanced suffix array."""
+"""Maximal repeats from an enhanced suffix array of short texts."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 
-#: Symbols of the first ranks: nine bits each, so that the end of a text sorts before every byte.
-_FIRST = 7
+
+def common_prefixes(strings: list[bytes]) -> np.ndarray:
+    """Length of the common prefix of each string with the next one."""
+    if len(strings) < 2:
+        return np.empty(0, np.int64)
+    width = max(1, max(map(len, strings)))
+    sizes = np.fromiter(map(len, strings), np.int64, len(strings))
+    padded = np.array(strings, f"S{width}").view(np.uint8).reshape(-1, width)
+    differs = padded[1:] != padded[:-1]
+    first = np.where(differs.any(1), differs.argmax(1), width)
+    return np.minimum(first, np.minimum(sizes[1:], sizes[:-1]))
+
+
+def intervals(common: Sequence[int], least: int) -> Iterator[tuple[int, int, int]]:
+    """The tree of common prefixes: (first, end, length) of every largest run of sorted strings with one prefix.
+
+    common holds the prefix that each string shares with the next.  One scan with
+    a stack finds the runs, inner ones before those around them; only prefixes of
+    at least `least` bytes count.
+    """
+    stack: list[tuple[int, int]] = []  # (first string, length) of open runs
+    for i, length in enumerate([*common, -1]):
+        first = i
+        while stack and stack[-1][1] > length:
+            first, own = stack.pop()
+            yield first, i + 1, own
+        if length >= least and (not stack or stack[-1][1] < length):
+            stack.append((first, length))
 
 
-class SuffixArray:
-    """Sorted suffixes of several texts, with the common prefix of neighbours.
+def maximal_repeats(texts: Sequence[bytes], starts: Sequence[tuple[int, int]], least: int) -> tuple[list[tuple[int, int]], list[tuple[int, int, int]]]:
+    """Repeats of at least `least` bytes that no byte on either side extends for all their occurrences.
 
-    Suffixes end with their text.  They are sorted by prefixes of doubling
-    length; the ranks of every length are kept, and give the common prefixes.
+    starts lists the suffixes to sort, as (text, position): all of them, or those
+    at which such repeats can start.  Returns the sorted suffixes and (first, end,
+    length) per repeat: order[first:end] are all its occurrences.  A run of the
+    prefix tree is a repeat if different bytes come before its suffixes; the start
+    of a text differs from everything.
     """
+    suffixes = [texts[text][at:] for text, at in starts]
+    sorted_places = sorted(range(len(starts)), key=suffixes.__getitem__)
+    order = [starts[i] for i in sorted_places]
+    common = common_prefixes([suffixes[i] for i in sorted_places])
+    before = np.array([texts[text][at - 1] if at else -1 - i for i, (text, at) in enumerate(order)], np.int64)
+    changes = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])])
+    return order, [(a, b, n) for a, b, n in intervals(common.tolist(), least) if changes[b - 1] > changes[a]]
+
+
+def shared_starts(texts: Sequence[bytes], anchors: Sequence[int], groups: Sequence[int], least: int) -> list[tuple[int, int]]:
+    """Where repeats can start in texts that are aligned at an anchor.
 
-    def __init__(self, data: np.ndarray, sizes: np.ndarray):
-        ends = np.cumsum(sizes)
-        self.left = np.repeat(ends, sizes) - np.arange(len(data))  # bytes to the end of the text
-        self.opens = np.zeros(len(data), bool)
-        self.opens[(ends - sizes)[sizes > 0]] = True
-        key = np.zeros(len(data), np.uint64)
-        for i in range(_FIRST):
-            symbol = np.zeros(len(data), np.uint64)
-            symbol[: max(0, len(data) - i)] = data[i:]
-            key = key << np.uint64(9) | np.where(self.left > i, symbol + np.uint64(1), 0)
-        width, longest = _FIRST, int(sizes.max(initial=0))
-        self.levels = [(width, self._ranks(key))]
-        while width < longest and self.levels[-1][1].max(initial=0) < len(data):
-            rank = self.levels[-1][1]
-            after = np.zeros(len(data), np.int64)  # nothing is left: sorts first
-            after[: max(0, len(data) - width)] = rank[width:]
-            after[self.left <= width] = 0
-            width *= 2
-            self.levels.append((width, self._ranks(rank.astype(np.uint64) << np.uint64(32) | after.astype(np.uint64))))
-        self.order = np.argsort(self.levels[-1][1], kind="stable")
-        self.common = self._common(data)
-
-    @staticmethod
-    def _ranks(key: np.ndarray) -> np.ndarray:
-        """Ranks from 1; equal keys have equal ranks."""
-        order = np.argsort(key)
-        out = np.empty(len(key), np.int64)
-        out[order] = np.cumsum(np.concatenate([[1], key[order[1:]] != key[order[:-1]]])[: len(key)])
-        return out
-
-    def _common(self, data: np.ndarray) -> np.ndarray:
-        """Common prefix of each sorted suffix with the next one."""
-        a, b = self.order[:-1], self.order[1:]
-        most = np.minimum(self.left[a], self.left[b])
-        found = np.zeros(len(a), np.int64)
-        for width, rank in reversed(self.levels):
-            going = np.flatnonzero(found + width <= most)
-            going = going[rank[a[going] + found[going]] == rank[b[going] + found[going]]]
-            found[going] += width
-        going = np.flatnonzero(found < most)
-        while len(going):  # fewer bytes than the shortest ranks cover
-            going = going[data[a[going] + found[going]] == data[b[going] + found[going]]]
-            found[going] += 1
-            going = going[found[going] < most[going]]
-        return found
-
-
-def maximal_repeats(data: np.ndarray, sizes: np.ndarray, least: int) -> tuple[SuffixArray, list[tuple[int, int, int]]]:
-    """Repeats of at least `least` bytes that no byte on either side extends for all occurrences.
-
-    Returns the suffix array and (first, end, length) for each repeat: its
-    occurrences are order[first:end].  The intervals of suffixes with a common
-    prefix form a tree, which one scan with a stack visits from the leaves up.
-    An interval is reported if different bytes come before its suffixes; the
-    start of a text differs from everything.  Larger intervals follow those
-    inside them.
+    Texts of one group (groups come in order) hold the same bytes at their
+    anchor.  Read backwards from there, they form a tree; a repeat that cannot be
+    extended to the left starts where this tree branches or a text starts.
     """
-    array = SuffixArray(data, sizes)
-    common = np.append(array.common, 0) if len(data) else np.empty(0, np.int64)
-    before = np.where(array.opens, -1 - np.arange(len(data)), np.concatenate([[0], data[:-1]]).astype(np.int64))[array.order] if len(data) else common
-    deep = common >= least
-    starts = np.flatnonzero(deep & ~np.concatenate([[False], deep[:-1]]))
-    ends = np.flatnonzero(~deep & np.concatenate([[False], deep[:-1]])) + 1
-    differs = np.concatenate([[0], np.cumsum(before[1:] != before[:-1])]) if len(data) else common
+    lefts = [text[:at][::-1] for text, at in zip(texts, anchors, strict=True)]
+    order = sorted(range(len(texts)), key=lambda i: (groups[i], lefts[i]))
+    common = common_prefixes([lefts[i] for i in order])
+    common[np.diff(np.array(groups)[order]) != 0] = -1
     out = []
-    for start, end in zip(starts.tolist(), ends.tolist(), strict=True):
-        if differs[end - 1] == differs[start]:
-            continue  # the same byte comes before all of them: part of a longer repeat
-        stack: list[tuple[int, int]] = []  # (first suffix, length) of open intervals
-        for i, length in enumerate([*common[start : end - 1].tolist(), 0], start):
-            first = i
-            while stack and stack[-1][1] > length:
-                first, own = stack.pop()
-                if differs[i] > differs[first]:
-                    out.append((first, i + 1, own))
-            if length and (not stack or stack[-1][1] < length):
-                stack.append((first, length))
-    return array, out
-
-
-def repeated_bytes(data: np.ndarray, sizes: np.ndarray, least: int) -> np.ndarray:
-    """For every byte, whether a repeat of at least `least` bytes covers it."""
-    array, repeats = maximal_repeats(data, sizes, least)
-    reach = np.zeros(len(data), np.int64)
-    for first, end, length in reversed(repeats):  # longer repeats lie inside shorter ones and come later
-        reach[array.order[first:end]] = length
-    return np.maximum.accumulate(reach + np.arange(len(data))) > np.arange(len(data)) if len(data) else reach > 0
+    for first, end, length in intervals(common.tolist(), 0):
+        out += [(i, anchors[i] - length) for i in order[first:end] if length + len(texts[i]) - anchors[i] >= least]
+    return out
+
+
+def repeated_parts(texts: Sequence[bytes], starts: Sequence[tuple[int, int]], least: int) -> dict[int, list[tuple[int, int]]]:
+    """For each text, the (start, end) of its maximal repeats; the longest one for each start."""
+    order, repeats = maximal_repeats(texts, starts, least)
+    longest = np.zeros(len(order), np.int64)
+    for first, end, length in reversed(repeats):  # inner runs share more, and overwrite those around them
+        longest[first:end] = length
+    out: dict[int, list[tuple[int, int]]] = {}
+    for i in np.flatnonzero(longest).tolist():
+        text, at = order[i]
+        out.setdefault(text, []).append((at, at + int(longest[i])))
+    return out

@@ -3,7 +3,7 @@ import hashlib
 import pytest
 
 from pointmine.llm import chunks, passages, repeated_text
-from pointmine.llm.suffixes import maximal_repeats, repeated_bytes
+from pointmine.llm.suffixes import maximal_repeats, repeated_parts, shared_starts
 from tests.llm.samples import documents, nothing
 
 import numpy as np
@@ -88,33 +88,39 @@ def test_no_documents(spark):
     assert repeated_text.repeated_bytes_report(nothing(spark)).count() == 0
 
 
-@settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("ab", max_size=30), min_size=1, max_size=5), st.integers(1, 6))
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.binary(max_size=25).map(lambda b: bytes(97 + x % 2 for x in b)), min_size=1, max_size=5), st.integers(1, 6))
 def test_maximal_repeats(texts, least):
-    data = np.frombuffer("".join(texts).encode(), np.uint8)
-    sizes = np.array([len(t) for t in texts])
     found = {}
     for t, text in enumerate(texts):
         for i in range(len(text)):
             for j in range(i + least, len(text) + 1):
                 found.setdefault(text[i:j], []).append((t, i))
-    want = set()
+    want = {}
     for string, places in found.items():
         before = {texts[t][i - 1] if i else (t, i) for t, i in places}
         after = {texts[t][i + len(string)] if i + len(string) < len(texts[t]) else (t, i) for t, i in places}
         if len(places) > 1 and len(before) > 1 and len(after) > 1:
-            want.add((string, len(places)))
-    array, repeats = maximal_repeats(data, sizes, least)
-    whole = data.tobytes().decode()
-    got = [(whole[array.order[a] : array.order[a] + n], b - a) for a, b, n in repeats]
-    assert set(got) == want and len(got) == len(want)
-
-    counts = {s: len(p) for s, p in found.items() if len(s) == least}
-    covered = []
-    for text in texts:
-        own = [False] * len(text)
-        for i in range(len(text) - least + 1):
-            if counts[text[i : i + least]] > 1:
-                own[i : i + least] = [True] * least
-        covered += own
-    assert repeated_bytes(data, sizes, least).tolist() == covered
+            want[string] = sorted(places)
+    everything = [(t, i) for t, text in enumerate(texts) for i in range(len(text))]
+    order, repeats = maximal_repeats(texts, everything, least)
+    got = {texts[order[a][0]][order[a][1] :][:n]: sorted(order[a:b]) for a, b, n in repeats}
+    assert got == want and len(repeats) == len(want)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.tuples(*[st.binary(max_size=8).map(lambda b: bytes(97 + x % 2 for x in b))] * 2), min_size=1, max_size=8, unique=True), st.integers(2, 9))
+def test_starts_at_anchors_are_enough(sides, least):
+    texts = list(dict.fromkeys(left + b"#" + right for left, right in sides))
+    anchors = [t.index(b"#") for t in texts]
+    parts = repeated_parts(texts, shared_starts(texts, anchors, [0] * len(texts), least), least)
+    for i, text in enumerate(texts):
+        got = {x for a, b in parts.get(i, ()) for x in range(a, b)}
+        aligned, anywhere = set(), set()
+        for a in range(len(text) - least + 1):
+            window = text[a : a + least]
+            if any(window in other for j, other in enumerate(texts) if j != i):
+                anywhere.update(range(a, a + least))
+                if b"#" in window:
+                    aligned.update(range(a, a + least))
+        assert aligned <= got <= anywhere
