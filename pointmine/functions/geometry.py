@@ -14,6 +14,10 @@ CELL_DIVISOR = 2.0 * math.sqrt(2.0)
 
 INF = float("inf")
 
+# Cell indexes stay within this bound, so that steps to neighbouring cells fit
+# BIGINT.  Points beyond it share the outermost cells.
+FARTHEST_CELL = 2.0**62
+
 
 def finite(c: Column) -> Column:
     """True when c is non-null, not NaN and not infinite (never null)."""
@@ -42,7 +46,7 @@ def cell_index(v: Column, side: Column) -> Column:
     f is negative.  Unlike floor(v / side) this never moves a value that sits
     on a cell edge into the next cell (1.0 with side 0.1 gives 9)."""
     f = v % side
-    q = F.round((v - f) / side).cast("long")
+    q = F.least(F.greatest(F.round((v - f) / side), F.lit(-FARTHEST_CELL)), F.lit(FARTHEST_CELL)).cast("long")
     return q - F.when(f < 0, F.lit(1)).otherwise(F.lit(0)).cast("long")
 
 

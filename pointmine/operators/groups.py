@@ -69,7 +69,7 @@ def attach_sized(
     small_rows: int,
     rows: str,
     how: str = "inner",
-    broadcast_rows: int = BROADCAST_ROWS,
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """Like attach, for a small side that knows in column rows how many
     big-side rows match each key.  Beyond the broadcast bound only hot keys
@@ -77,7 +77,7 @@ def attach_sized(
     small-side row is copied per salt and its big-side rows are spread by a
     hash.  The hot-key list has at most total rows / HOT_ROWS entries."""
     keys = list(keys)
-    if small_rows <= broadcast_rows:
+    if small_rows <= (BROADCAST_ROWS if broadcast_rows is None else broadcast_rows):
         return big.join(F.broadcast(small.drop(rows)), keys, how)
     hot = small.where(F.col(rows) > HOT_ROWS).select(
         *keys, F.ceil(F.col(rows) / F.lit(HOT_ROWS)).cast("int").alias("_ns")

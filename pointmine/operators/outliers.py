@@ -9,10 +9,8 @@ Grid approximation (sure / uncertain cells)
 -------------------------------------------
 Points map to square cells of side d / (2*sqrt(2)).  n3 and n7 are the point
 counts of the 3x3 and 7x7 blocks around a cell, so n3 <= nbr(p) <= n7 for any
-point p of the cell.  Block sums are computed by letting every non-empty cell
-emit its size to the 49 cells of its block and summing per target cell in one
-aggregation (map side combine merges contributions of dense regions before
-the shuffle); targets that did not receive their own size are empty cells.
+point p of the cell.  Cells are shuffled in blocks of 32x32 with a margin of
+three cells, and sums over the 49 cells around each are made within the block.
 
 Exact neighbour counts
 ----------------------
@@ -92,32 +90,62 @@ def grid_cell_counts(pts: DataFrame, keys: Sequence[str]) -> DataFrame:
 def cell_neighborhoods(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Adds n3 and n7 to every non-empty cell (both include the cell).
 
-    Each cell emits its size to the 49 cells of its block, and its own offset
-    (0, 0) also carries the size as the target's own size; one aggregation
-    then yields size, n3 and n7, and targets without an own entry are empty
-    cells and are dropped.  No join, and the cells are read once."""
+    Cells travel in blocks of 32x32: a cell is sent to its own block and, near
+    an edge, to the blocks next to it, 1.4 times on average.  Within a block it
+    adds its size to the 49 cells around it, and one aggregation in the same
+    task yields size, n3 and n7.  Targets without an own entry are empty cells
+    and are dropped."""
     keys = list(keys)
     a, b = _ab(F.col("o"))
     own = (a == 0) & (b == 0)
-    emitted = cells.select(*keys, "i", "j", "size", _offsets().alias("o")).select(
-        *keys,
-        (F.col("i") + a).alias("i"),
-        (F.col("j") + b).alias("j"),
-        F.when(own, F.col("size")).alias("own"),
-        F.when((F.abs(a) <= 1) & (F.abs(b) <= 1), F.col("size")).otherwise(F.lit(0)).alias("s3"),
-        F.col("size").alias("s7"),
+    block = [*keys, "bi", "bj"]
+    emitted = (
+        in_blocks(cells.select(*keys, "i", "j", "size"), keys)
+        .select(*block, "i", "j", "size", _offsets().alias("o"))
+        .select(
+            *block,
+            (F.col("i") + a).alias("i"),
+            (F.col("j") + b).alias("j"),
+            F.when(own, F.col("size")).alias("own"),
+            F.when((F.abs(a) <= 1) & (F.abs(b) <= 1), F.col("size")).otherwise(F.lit(0)).alias("s3"),
+            F.col("size").alias("s7"),
+        )
+        .where((_block("i") == F.col("bi")) & (_block("j") == F.col("bj")))
     )
     return (
-        emitted.groupBy(*keys, "i", "j")
+        emitted.groupBy(*block, "i", "j")
         .agg(
             F.sum("own").cast("long").alias("size"),
             F.sum("s3").cast("long").alias("n3"),
             F.sum("s7").cast("long").alias("n7"),
         )
         .where(F.col("size").isNotNull())
+        .drop("bi", "bj")
     )
 
 
+def _block(index: str, step: int = 0) -> Column:
+    """Number of the 32-cell block that holds a cell index, or one a few steps away."""
+    return F.shiftright(F.col(index) + F.lit(step), 5)
+
+
+def in_blocks(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Cells with the block (bi, bj) of every cell within three steps, partitioned by block.
+
+    A radius among the keys takes no part in the partitioning: Spark groups by a
+    normalised form of doubles, and would shuffle once more."""
+    keys = [k for k in keys if cells.schema[k].dataType.simpleString() != "double"]
+    near = [F.explode(F.array_distinct(F.array(_block(c, -3), _block(c, 3)))) for c in ("i", "j")]
+    return cells.withColumn("bi", near[0]).withColumn("bj", near[1]).repartition(*keys, "bi", "bj")
+
+
+def label_rows(rows: DataFrame, labelled: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Adds the label of its cell to every row with a cell (i, j).  Cells know
+    their size, so a cell with very many rows is spread over tasks."""
+    labelled = labelled.select(*keys, "i", "j", "label", "size").persist()
+    return attach_sized(rows, labelled, [*keys, "i", "j"], labelled.count(), "size")
+
+
 def cell_label(m: Column) -> Column:
     return (
         F.when(F.col("n7") <= m, F.lit(SURE))
@@ -136,7 +164,7 @@ def approx_outlier_counts(labelled: DataFrame, keys: Sequence[str]) -> DataFrame
     uncertain cells (0 when none)."""
     keys = list(keys)
     return labelled.groupBy(*keys).agg(
-        F.sum("size").cast("long").alias("n_points"),
+        F.coalesce(F.sum("size"), F.lit(0)).cast("long").alias("n_points"),
         F.coalesce(F.sum(F.when(F.col("label") == SURE, F.col("size"))), F.lit(0)).cast("long").alias("sure"),
         F.coalesce(F.sum(F.when(F.col("label") == UNCERTAIN, F.col("size"))), F.lit(0))
         .cast("long")
@@ -315,16 +343,3 @@ def neighbor_weights(coords: DataFrame, keys: Sequence[str], limit: Column | Non
     if limit is not None:
         counted = counted.where(F.col("neighbors") <= limit)
     return counted.unionByName(at_zero)
-
-
-def brute_force_neighbor_weights(coords: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All-pairs reference for small inputs and tests: same output as
-    neighbor_weights without a limit."""
-    keys = list(keys)
-    other = coords.select(*keys, F.col("x").alias("qx"), F.col("y").alias("qy"), F.col("w").alias("qw"))
-    return (
-        coords.join(other, keys)
-        .where(sq_dist(F.col("x"), F.col("y"), F.col("qx"), F.col("qy")) <= F.col("d") * F.col("d"))
-        .groupBy(*keys, "x", "y")
-        .agg(F.max("w").alias("w"), F.sum("qw").cast("long").alias("neighbors"))
-    )

@@ -38,7 +38,7 @@ def _labelled(pts: DataFrame, m: int) -> DataFrame:
 
 def events_approx_outliers(spark: SparkSession, folder: str, d: float = 5.0, m: int = 5) -> DataFrame:
     pts = event_points(spark, folder, d)
-    return O.approx_outlier_counts(_labelled(pts, m), ["g"]).select("n_points", "sure", "uncertain")
+    return O.approx_outlier_counts(_labelled(pts, m), []).select("n_points", "sure", "uncertain")
 
 
 def _event_neighbors(pts: DataFrame, limit=None) -> DataFrame:
@@ -59,8 +59,8 @@ def events_top_outliers(spark: SparkSession, folder: str, d: float = 5.0, m: int
 
 def events_outlier_labels(spark: SparkSession, folder: str, d: float = 5.0, m: int = 5) -> DataFrame:
     pts = event_points(spark, folder, d)
-    labels = _labelled(pts, m).select(*ONE, "i", "j", "label")
-    return O.with_cells(pts).join(labels, [*ONE, "i", "j"]).select("event_id", "i", "j", "label")
+    labels = _labelled(pts, m)
+    return O.label_rows(O.with_cells(pts), labels, ONE).select("event_id", "i", "j", "label")
 
 
 def events_kcenter_outliers(
@@ -73,8 +73,12 @@ def events_kcenter_outliers(
     n_centers = centers.count()
     radii = KC.radius(KC.nearest_center(pts.drop("shard"), centers, ["g"], n_centers), ["g"]).persist()
     out = grid_counts_at(pts.drop("shard"), radii, ["g"], m, radii.count())
-    return out.select("radius", "sure", "uncertain", F.lit(int(n_centers)).alias("n_centers")).select(
-        "n_centers", "radius", "sure", "uncertain"
+    # One row even without events: no centers, and nothing to measure.
+    return out.agg(
+        F.lit(int(n_centers)).alias("n_centers"),
+        F.max("radius").alias("radius"),
+        F.max("sure").alias("sure"),
+        F.max("uncertain").alias("uncertain"),
     )
 
 
@@ -87,12 +91,13 @@ def embedding_outliers(spark: SparkSession, folder: str, d: float = 0.05, m: int
     exact = O.neighbor_weights(coords, ONE, F.lit(int(m))).select("g", F.lit(None).cast("long").alias("n_points"), F.col("w").alias("exact"), F.lit(None).cast("long").alias("sure"), F.lit(None).cast("long").alias("uncertain"))
     approx = O.approx_outlier_counts(_labelled(pts, m), ["g"]).select("g", "n_points", F.lit(0).cast("long").alias("exact"), "sure", "uncertain")
     # Both parts are summed in one aggregation instead of joined.
-    return approx.unionByName(exact).groupBy("g").agg(
-        F.max("n_points").alias("n_points"),
-        F.sum("exact").cast("long").alias("exact"),
-        F.max("sure").alias("sure"),
-        F.max("uncertain").alias("uncertain"),
-    ).select("n_points", "exact", "sure", "uncertain")
+    none = F.lit(0).cast("long")
+    return approx.unionByName(exact).agg(
+        F.coalesce(F.max("n_points"), none).alias("n_points"),
+        F.coalesce(F.sum("exact"), none).alias("exact"),
+        F.coalesce(F.max("sure"), none).alias("sure"),
+        F.coalesce(F.max("uncertain"), none).alias("uncertain"),
+    )
 
 
 def event_items(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:

@@ -5,12 +5,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointmine.functions.parsing import INTEGER_PATTERN, strip_space_tab
 from pointmine.operators import frequent as FR
 from pointmine.operators.groups import attach
+from pointmine.session import work_dir
 from pointmine.sources import items as I
 from pointmine.sources.tables import read_table
 
@@ -93,13 +94,9 @@ class FrequentResults:
         res = self.params.select(*k, F.col("m").alias("structure_size")).join(
             self.reservoir_items().groupBy(*k).agg(F.count(F.lit(1)).alias("n_reported")), k, "left"
         )
-        sticky = self.sticky()
-        st = sticky.groupBy(*k).agg(F.count(F.lit(1)).alias("structure_size")).join(
-            FR.sticky_frequent_items(sticky, self.params, k, self.n_groups)
-            .groupBy(*k)
-            .agg(F.count(F.lit(1)).alias("n_reported")),
-            k,
-            "left",
+        sticky = FR.with_params(self.sticky(), self.params, k, self.n_groups, ["n", "phi", "epsilon"])
+        st = sticky.groupBy(*k).agg(
+            F.count(F.lit(1)).alias("structure_size"), F.count(F.when(FR.sticky_reported(), 1)).alias("n_reported")
         )
         groups = self.params.select(*k)
         parts = []
@@ -132,7 +129,7 @@ def item_prefix(spark: SparkSession, folder: str, n: int = 10000) -> DataFrame:
 
 
 def item_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return FR.item_counts(items(spark, folder), SESSION).select("session_id", "item", "count")
+    return FR.item_counts(I.valid_items(read_table(spark, folder, "item_lines")), SESSION).select("session_id", "item", "count")
 
 
 def item_counts_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,8 +138,10 @@ def item_counts_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_items(spark: SparkSession, folder: str, phi: float = 0.07) -> DataFrame:
-    r = session_results(spark, folder, FrequentParams(phi=phi))
-    return r.truth().select("session_id", "item", "count")
+    counts = item_counts(spark, folder).persist()
+    totals = counts.groupBy("session_id").agg(F.sum("count").alias("n")).persist()
+    share = F.lit(float(phi)) * F.col("n").cast("double")
+    return attach(counts, totals, SESSION, totals.count()).where(F.col("count") >= share).drop("n")
 
 
 def reservoir_sample(spark: SparkSession, folder: str, phi: float = 0.07, seed: int = 42) -> DataFrame:
@@ -198,7 +197,7 @@ def frequent_items_accuracy(spark: SparkSession, folder: str, p: FrequentParams
 
 def _stream_items(spark: SparkSession, folder: str) -> DataFrame:
     sessions = read_table(spark, folder, "item_sessions").select("session_id", "stream_id")
-    return items(spark, folder).join(sessions, "session_id")
+    return I.valid_items(read_table(spark, folder, "item_lines")).join(sessions, "session_id")
 
 
 def frequent_items_by_stream(spark: SparkSession, folder: str, phi: float = 0.07) -> DataFrame:
@@ -269,26 +268,39 @@ def stream_quality_report(spark: SparkSession, folder: str, late_seconds: int =
     )
 
 
-def batch_ledger(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
-    valid = items(spark, folder)
-    return (
-        I.batch_sizes(valid)
-        .withColumn("accepted", (F.col("total") - F.col("size")) < F.lit(int(threshold)))
-        .select("session_id", "batch_time", "size", "total", "accepted")
+def session_change_report(spark: SparkSession, folder: str, phi: float = 0.07, out_dir: str | None = None) -> DataFrame:
+    """How the items of each session differ from earlier sessions of its stream:
+    values never seen before, and frequent items that entered or left since the
+    session just before.  The items that entered or left are written to
+    out_dir/changes.
+
+    Sessions of a stream are ordered by (started_at, session_id); those without a
+    valid item are left out."""
+    counts = FR.item_counts(I.valid_items(read_table(spark, folder, "item_lines")), SESSION).persist()
+    totals = counts.groupBy("session_id").agg(F.sum("count").alias("n_items"), F.count(F.lit(1)).alias("n_distinct"))
+    sessions = read_table(spark, folder, "item_sessions").select("session_id", "stream_id", "started_at").join(totals, "session_id")
+    order = Window.partitionBy("stream_id").orderBy("started_at", "session_id")  # one row per session
+    sessions = sessions.withColumn("place", F.row_number().over(order)).drop("started_at").persist()
+    n_sessions = sessions.count()
+    placed = attach(counts, sessions.select("session_id", "stream_id", "place", "n_items"), SESSION, n_sessions)
+    new = placed.groupBy("stream_id", "item").agg(F.min("place").alias("place")).groupBy("stream_id", "place").agg(F.count(F.lit(1)).alias("n_new"))
+
+    frequent = placed.where(F.col("count") >= F.lit(float(phi)) * F.col("n_items").cast("double")).select("stream_id", "place", "item").persist()
+    after = frequent.select("stream_id", (F.col("place") + 1).alias("place"), "item")
+    both = frequent.withColumn("now", F.lit(1)).unionByName(after.withColumn("now", F.lit(0)))
+    kept = both.groupBy("stream_id", "place", "item").agg(F.max("now").alias("now"), F.min("now").alias("new"))
+    changes = kept.withColumn("entered", F.col("new") == 1).withColumn("left", F.col("now") == 0)
+    changes = changes.join(sessions.select("session_id", "stream_id", "place"), ["stream_id", "place"]).persist()
+    root = out_dir or work_dir(spark, "session_change_report")
+    changes.where("entered OR left").select("session_id", "item", "entered").write.mode("overwrite").parquet(f"{root}/changes")
+    per = changes.groupBy("session_id").agg(
+        F.sum("now").alias("n_frequent"), F.count_if("entered").alias("n_entered"), F.count_if("left").alias("n_left")
     )
-
-
-def stream_batch_sizes(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
-    return batch_ledger(spark, folder, threshold)
-
-
-def stream_distinct_summary(spark: SparkSession, folder: str, threshold: int = 10000) -> DataFrame:
-    it = items(spark, folder)
-    ledger = I.batch_sizes(it).where((F.col("total") - F.col("size")) < F.lit(int(threshold)))
-    accepted = it.join(ledger.select("session_id", "batch_time"), ["session_id", "batch_time"], "left_semi")
-    per_item = accepted.groupBy("session_id", "item").agg(F.count(F.lit(1)).alias("c"))
-    return per_item.groupBy("session_id").agg(
-        F.sum("c").cast("long").alias("n_processed"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.max("item").alias("largest"),
+    out = sessions.join(new, ["stream_id", "place"], "left").join(per, "session_id", "left")
+    return out.select(
+        "session_id",
+        "stream_id",
+        "n_items",
+        "n_distinct",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_new", "n_frequent", "n_entered", "n_left")],
     )

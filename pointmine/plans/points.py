@@ -113,7 +113,7 @@ def point_outlier_labels(spark: SparkSession, folder: str, d: float = 2.0, m: in
     pts = set_points(spark, folder, positive_radius(d))
     labelled = O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, SET), SET), F.lit(int(m)))
     counted = point_neighbors(pts, SET)
-    return O.with_cells(counted).join(labelled.select(*SET, "i", "j", "label"), [*SET, "i", "j"]).select(
+    return O.label_rows(O.with_cells(counted), labelled, SET).select(
         "point_id",
         "set_id",
         "i",

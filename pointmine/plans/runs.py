@@ -92,17 +92,33 @@ def _run_points(spark: SparkSession, folder: str, valid: DataFrame, n_runs: int,
 # ---------------------------------------------------------------------------
 
 
-def _outlier_parts(pts: DataFrame):
-    """Labelled cells and exact outliers of every run; d and m are constant
-    within a run, so they are part of its key."""
-    keys = ["run_id", "d", "m"]
-    labelled = O.classify_cells(O.cell_neighborhoods(O.grid_cell_counts(pts, keys), keys), F.col("m")).persist()
-    # Outlier rows feed both the counts and the first-k lists.
-    outliers = point_neighbors(pts, keys, F.col("m")).persist()
-    return labelled, outliers
+class OutlierRuns:
+    """Cells and exact outliers of all valid outlier runs.
 
+    Runs that share a set and a radius share the work: neighbours are counted
+    once, up to the largest limit among them, and each run then applies its own."""
 
-def _outlier_report(pts: DataFrame, all_runs: DataFrame, valid: DataFrame, labelled: DataFrame, outliers: DataFrame) -> DataFrame:
+    def __init__(self, points: DataFrame, valid: DataFrame):
+        self.runs = valid.select("run_id", "set_id", "d", "m", "k").persist()
+        self.n_runs = self.runs.count()
+        problems = valid.groupBy("set_id", "d").agg(F.max("m").alias("most")).persist()
+        self.keys = ["set_id", "d", "most"]
+        self.points = attach(points, problems, ["set_id"], problems.count())
+
+    def _per_run(self, rows: DataFrame) -> DataFrame:
+        return attach(rows.drop("most"), self.runs, ["set_id", "d"], self.n_runs)
+
+    def labelled(self) -> DataFrame:
+        """Cells of every run with its label."""
+        cells = O.cell_neighborhoods(O.grid_cell_counts(self.points, self.keys), self.keys)
+        return O.classify_cells(self._per_run(cells), F.col("m"))
+
+    def outliers(self) -> DataFrame:
+        """Exact outliers of every run."""
+        return self._per_run(point_neighbors(self.points, self.keys, F.col("most"))).where("neighbors <= m")
+
+
+def _outlier_report(all_runs: DataFrame, valid: DataFrame, labelled: DataFrame, outliers: DataFrame) -> DataFrame:
     exact = outliers.groupBy("run_id").agg(F.count(F.lit(1)).alias("exact"))
     approx = O.approx_outlier_counts(labelled, ["run_id"])
     ok = (
@@ -122,28 +138,30 @@ def _outlier_report(pts: DataFrame, all_runs: DataFrame, valid: DataFrame, label
     )
 
 
-def _top_outliers(outliers: DataFrame, valid: DataFrame, max_k: int, order: list) -> DataFrame:
-    with_k = outliers.join(valid.select("run_id", "k"), "run_id")
-    return first_k(with_k, ["run_id"], order, max_k, per_row_k=F.col("k"))
+def _top_outliers(outliers: DataFrame, max_k: int, order: list) -> DataFrame:
+    return first_k(outliers, ["run_id"], order, max_k, per_row_k=F.col("k"))
+
 
+def _smallest_cells(labelled: DataFrame, max_k: int) -> DataFrame:
+    return first_k(labelled, ["run_id"], ["size", "i", "j"], max_k, per_row_k=F.col("k"))
 
-def _smallest_cells(labelled: DataFrame, valid: DataFrame, max_k: int) -> DataFrame:
-    with_k = labelled.join(valid.select("run_id", "k"), "run_id")
-    return first_k(with_k, ["run_id"], ["size", "i", "j"], max_k, per_row_k=F.col("k"))
+
+def _curated_points(spark: SparkSession, folder: str) -> DataFrame:
+    return usable_points(read_table(spark, folder, "points")).select("point_id", "set_id", "x", "y")
 
 
 def points_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Report per outliers run over the curated points; written to
     out_dir/report when out_dir is given."""
     out_dir = out_dir or work_dir(spark, "points_outlier_job")
-    all_runs, valid, n_runs = _runs(spark, folder, "outliers")
-    pts = _run_points(spark, folder, valid, n_runs, ["d", "m"])
-    labelled, outliers = _outlier_parts(pts)
-    top = _top_outliers(outliers, valid, _max(valid, "k"), ["neighbors", "point_id"])
+    all_runs, valid, _ = _runs(spark, folder, "outliers")
+    runs = OutlierRuns(_curated_points(spark, folder), valid)
+    outliers = runs.outliers().persist()  # for the counts and the lists
+    top = _top_outliers(outliers, _max(valid, "k"), ["neighbors", "point_id"])
     top_ids = top.groupBy("run_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("rank", "point_id"))), lambda e: e["point_id"]).alias("top_ids")
     )
-    report = _outlier_report(pts, all_runs, valid, labelled, outliers).join(top_ids, "run_id", "left").select(
+    report = _outlier_report(all_runs, valid, runs.labelled(), outliers).join(top_ids, "run_id", "left").select(
         "run_id",
         "set_id",
         "status",
@@ -160,19 +178,17 @@ def points_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def run_top_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    _, valid, n_runs = _runs(spark, folder, "outliers")
-    pts = _run_points(spark, folder, valid, n_runs, ["d", "m"])
-    _, outliers = _outlier_parts(pts)
-    return _top_outliers(outliers, valid, _max(valid, "k"), ["neighbors", "point_id"]).select(
+    _, valid, _ = _runs(spark, folder, "outliers")
+    outliers = OutlierRuns(_curated_points(spark, folder), valid).outliers()
+    return _top_outliers(outliers, _max(valid, "k"), ["neighbors", "point_id"]).select(
         "run_id", F.col("rank").cast("int").alias("rank"), "point_id", "x", "y", "neighbors"
     )
 
 
 def run_smallest_cells(spark: SparkSession, folder: str) -> DataFrame:
-    _, valid, n_runs = _runs(spark, folder, "outliers")
-    pts = _run_points(spark, folder, valid, n_runs, ["d", "m"])
-    labelled, _ = _outlier_parts(pts)
-    return _smallest_cells(labelled, valid, _max(valid, "k")).select(
+    _, valid, _ = _runs(spark, folder, "outliers")
+    labelled = OutlierRuns(_curated_points(spark, folder), valid).labelled()
+    return _smallest_cells(labelled, _max(valid, "k")).select(
         "run_id", F.col("rank").cast("int").alias("rank"), "i", "j", "size", "n3", "n7", "label"
     )
 
@@ -228,6 +244,51 @@ def run_kcenter_centers(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def clean_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The k-center radius of each set with and without its exact outliers, as
+    far points otherwise use up centers.
+
+    One row per pair of a valid outliers run and a valid kcenter run of the same
+    set.  The removed points of each outliers run, and the centers of each pair,
+    are written under out_dir."""
+    root = out_dir or work_dir(spark, "clean_kcenter_job")
+    _, outlier_runs, _ = _runs(spark, folder, "outliers")
+    _, kcenter_runs, n_kcenter = _runs(spark, folder, "kcenter")
+    points = _curated_points(spark, folder)
+    OutlierRuns(points, outlier_runs).outliers().select("run_id", "point_id").write.mode("overwrite").parquet(f"{root}/removed")
+    removed = spark.read.parquet(f"{root}/removed").withColumnRenamed("run_id", "outlier_run_id")
+
+    pair = ["outlier_run_id", "kcenter_run_id"]
+    wanted = kcenter_runs.select(F.col("run_id").alias("kcenter_run_id"), "set_id", "k", "l")
+    pairs = outlier_runs.select(F.col("run_id").alias("outlier_run_id"), "set_id").join(wanted, "set_id").persist()
+    left = attach(points, pairs, ["set_id"], pairs.count()).join(removed, ["outlier_run_id", "point_id"], "left_anti")
+    left = left.withColumn("shard", F.pmod("point_id", "l").cast("int")).persist()
+    centers, n_centers = coreset_centers(left, pair, "k", None, ["point_id"])
+    centers.select(*pair, "rank", "point_id", "x", "y").write.mode("overwrite").parquet(f"{root}/centers")
+    cleaned = assign_points(left, centers, pair, n_centers).groupBy(*pair).agg(F.sqrt(F.max("d2")).alias("radius"))
+
+    everything = _run_points(spark, folder, kcenter_runs, n_kcenter, ["k", "l"])
+    _, _, counts = _kcenter_parts(everything, kcenter_runs, n_kcenter, ["point_id"])
+    sizes = points.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_points"))
+    zero = F.lit(0).cast("long")
+    return (
+        pairs.join(sizes, "set_id", "left")
+        .join(removed.groupBy("outlier_run_id").agg(F.count(F.lit(1)).alias("n_removed")), "outlier_run_id", "left")
+        .join(centers.groupBy(*pair).agg(F.count(F.lit(1)).cast("int").alias("n_centers")), pair, "left")
+        .join(counts.select(F.col("run_id").alias("kcenter_run_id"), F.col("radius").alias("radius_all")), "kcenter_run_id", "left")
+        .join(cleaned, pair, "left")
+        .select(
+            *pair,
+            "set_id",
+            F.coalesce("n_points", zero).alias("n_points"),
+            F.coalesce("n_removed", zero).alias("n_removed"),
+            F.coalesce("n_centers", F.lit(0)).alias("n_centers"),
+            "radius_all",
+            "radius",
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Jobs over raw point text
 # ---------------------------------------------------------------------------
@@ -257,23 +318,19 @@ def text_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = Non
     writes the quarantine of rejected lines, the first k outliers by
     (neighbours, file_name, line_no) and the k smallest cells of every run."""
     out_dir = out_dir or work_dir(spark, "text_outlier_job")
-    all_runs, valid, n_runs = _runs(spark, folder, "outliers")
-    pts = _text_run_points(spark, folder, valid, n_runs, ["d", "m"])
-    labelled, outliers = _outlier_parts(pts)
-    report = _outlier_report(pts, all_runs, valid, labelled, outliers).select(
+    all_runs, valid, _ = _runs(spark, folder, "outliers")
+    runs = OutlierRuns(SP.read_points(read_table(spark, folder, "point_lines")), valid)
+    labelled, outliers = runs.labelled().persist(), runs.outliers().persist()
+    report = _outlier_report(all_runs, valid, labelled, outliers).select(
         "run_id", "set_id", "status", "n_points", "exact", "sure", "uncertain"
     )
     if out_dir is not None:
-        from pointmine.sources.points import rejected_point_lines
-
-        rejected_point_lines(read_table(spark, folder, "point_lines")).write.mode("overwrite").parquet(
-            f"{out_dir}/rejected"
-        )
+        SP.rejected_point_lines(read_table(spark, folder, "point_lines")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
         max_k = _max(valid, "k")
-        _top_outliers(outliers, valid, max_k, ["neighbors", "file_name", "line_no"]).select(
+        _top_outliers(outliers, max_k, ["neighbors", "file_name", "line_no"]).select(
             "run_id", "rank", "file_name", "line_no", "x", "y", "neighbors"
         ).write.mode("overwrite").parquet(f"{out_dir}/top_outliers")
-        _smallest_cells(labelled, valid, max_k).select("run_id", "rank", "i", "j", "size").write.mode(
+        _smallest_cells(labelled, max_k).select("run_id", "rank", "i", "j", "size").write.mode(
             "overwrite"
         ).parquet(f"{out_dir}/smallest_cells")
         report.write.mode("overwrite").parquet(f"{out_dir}/report")
@@ -282,9 +339,13 @@ def text_outlier_job(spark: SparkSession, folder: str, out_dir: str | None = Non
 
 
 def text_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Clustering report per run over raw point text.  The quarantine of
+    rejected lines, the centers of every run and the report are written under
+    out_dir."""
     out_dir = out_dir or work_dir(spark, "text_kcenter_job")
     all_runs, valid, n_runs = _runs(spark, folder, "kcenter")
-    pts = _text_run_points(spark, folder, valid, n_runs, ["k", "l"])
+    # Parsed and numbered once; traversal, assignment and grid all read it.
+    pts = _text_run_points(spark, folder, valid, n_runs, ["k", "l"]).persist()
     centers, _, counts = _kcenter_parts(pts.select("run_id", "pid", "x", "y", "k", "l"), valid, n_runs, ["pid"])
     n_points = pts.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_points"))
     report = (
@@ -302,6 +363,7 @@ def text_kcenter_job(spark: SparkSession, folder: str, out_dir: str | None = Non
         )
     )
     if out_dir is not None:
+        SP.rejected_point_lines(read_table(spark, folder, "point_lines")).write.mode("overwrite").parquet(f"{out_dir}/rejected")
         centers.select("run_id", "rank", "pid", "x", "y").write.mode("overwrite").parquet(f"{out_dir}/centers")
         report.write.mode("overwrite").parquet(f"{out_dir}/report")
         return spark.read.parquet(f"{out_dir}/report")
@@ -360,29 +422,29 @@ def stream_frequent_run_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def stream_frequent_job_table(spark: SparkSession, folder: str, items: DataFrame | None = None) -> DataFrame:
-    """run_id, session_id, method, item, sign for every valid frequent run."""
-    r = frequent_run_results(spark, folder, items)
-    k = r.keys
-    truth = r.truth()
-    exact = truth.select(*k, "item", F.lit("exact").alias("method"), F.lit("+").alias("sign"))
-    return exact.unionByName(r.labelled().select(*k, "item", "method", "sign")).select(
+def frequent_run_table(r) -> DataFrame:
+    """run_id, session_id, method, item, sign of the results of all frequent runs."""
+    exact = r.truth().select(*r.keys, "item", F.lit("exact").alias("method"), F.lit("+").alias("sign"))
+    return exact.unionByName(r.labelled().select(*r.keys, "item", "method", "sign")).select(
         "run_id", "session_id", "method", "item", "sign"
     )
 
 
-def stream_distinct_job_table(spark: SparkSession, folder: str, items: DataFrame | None = None) -> DataFrame:
-    """Per valid distinct run and session of its stream: accepted batches
-    until the run's threshold, and the distinct items they hold."""
+def distinct_run_ledger(spark: SparkSession, folder: str, items: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For the valid distinct runs: the items of every session of their stream,
+    and the batches (run_id, session_id, batch_time, size, total) that each run
+    accepts before its threshold."""
     _, valid, n_runs = _runs(spark, folder, "distinct")
     items = _run_items(spark, folder, valid, n_runs, items)
     keys = ["run_id", "session_id"]
     sizes = items.groupBy(*keys, "batch_time").agg(F.count(F.lit(1)).alias("size"))
-    ledger = (
-        I.running_totals(sizes, keys)
-        .join(valid.select("run_id", "threshold"), "run_id")
-        .where((F.col("total") - F.col("size")) < F.col("threshold"))
-    )
+    ledger = attach(I.running_totals(sizes, keys), valid.select("run_id", "threshold"), ["run_id"], n_runs)
+    return items, ledger.where((F.col("total") - F.col("size")) < F.col("threshold")).drop("threshold")
+
+
+def distinct_run_summary(items: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Per run and session: accepted batches and the distinct items they hold."""
+    keys = ["run_id", "session_id"]
     accepted = items.join(ledger.select(*keys, "batch_time"), [*keys, "batch_time"], "left_semi")
     per_item = accepted.groupBy(*keys, "item").agg(F.count(F.lit(1)).alias("c"))
     summary = per_item.groupBy(*keys).agg(

@@ -29,6 +29,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage its path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint directory for one job run."""
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"

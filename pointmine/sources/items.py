@@ -44,6 +44,11 @@ def parsed_lines(item_lines: DataFrame) -> DataFrame:
     )
 
 
+def valid_items(item_lines: DataFrame) -> DataFrame:
+    """session_id, item of every valid line, without positions."""
+    return parsed_lines(item_lines).where(F.col("reason").isNull()).select("session_id", "item")
+
+
 def rejected_item_lines(item_lines: DataFrame) -> DataFrame:
     """Quarantine: session_id, batch_time, pos, line, reason."""
     return parsed_lines(item_lines).where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason")

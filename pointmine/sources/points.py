@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pointmine.functions.geometry import usable
 from pointmine.functions.parsing import parse_point_line
+from pointmine.operators.groups import attach
 
 
 def usable_points(points: DataFrame) -> DataFrame:
@@ -62,25 +66,40 @@ def rejected_point_lines(point_lines: DataFrame) -> DataFrame:
     ).select("file_name", "line_no", "set_id", "line", "reason")
 
 
-def read_point_text(spark, path: str, set_id: int | None = None, landed_at=None) -> DataFrame:
+def read_point_text(spark: SparkSession, path: str, set_id: int | None = None, landed_at=None) -> DataFrame:
     """Raw headerless point text files under path as point_lines rows:
     file_name, line_no (1-based), line, set_id, landed_at.
 
-    Each file is read whole (wholetext) with a declared one-column schema and
-    split into numbered lines, so line numbers are exact; files are spread
-    over tasks, one file per row.  A final newline does not add a line."""
-    raw = (
-        spark.read.schema("value STRING")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_path").alias("file_name"), "value")
-    )
-    split = raw.select("file_name", F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n", -1).alias("parts"))
-    lines = split.selectExpr("file_name", "posexplode(parts) AS (pos, line)")
+    Files are read in splits, so they may be larger than any task's memory.
+    Lines are counted within each split, and the lines of the splits before it
+    are added.  A byte order mark at the start of a file is not part of its first
+    line, and a carriage return before a line feed ends the line too."""
+    block = F.struct(F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("start"))
+    lines = spark.read.schema("value STRING").text(path, lineSep="\n").select("value", block.alias("b")).select("b.*", "value")
+    numbered = lines.mapInArrow(_number_lines, "file_name string, start bigint, in_split bigint, line string")
+    before = Window.partitionBy("file_name").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = lines.groupBy("file_name", "start").agg(F.count(F.lit(1)).alias("n"))
+    offsets = sizes.select("file_name", "start", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset")).persist()
     stamp = F.current_timestamp() if landed_at is None else F.lit(landed_at).cast("timestamp")
-    return lines.select(
+    return attach(numbered, offsets, ["file_name", "start"], offsets.count()).select(
         "file_name",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
-        "line",
+        (F.col("offset") + F.col("in_split")).alias("line_no"),
+        F.regexp_replace("line", r"\r\z", "").alias("line"),
         F.lit(set_id).cast("long").alias("set_id"),
         stamp.alias("landed_at"),
     )
+
+
+def _number_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number the lines of each split from 1; a task reads a split in order."""
+    split, seen = None, 0
+    for batch in batches:
+        numbers = []
+        for own in zip(batch.column("file_name").to_pylist(), batch.column("start").to_pylist(), strict=True):
+            seen = seen + 1 if own == split else 1
+            split = own
+            numbers.append(seen)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("file_name"), batch.column("start"), pa.array(numbers, pa.int64()), batch.column("value")],
+            ["file_name", "start", "in_split", "line"],
+        )

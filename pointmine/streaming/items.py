@@ -10,10 +10,11 @@ micro-batch (foreachBatch):
    rejected ones, with a reason, under quarantine/batch_id=N.  Both writes
    overwrite exactly the partitions of batch N, so a replayed batch (after a
    failure or a restart) replaces its own output instead of adding to it;
-3. recomputes every registered state for the sessions the batch touched,
-   from all landed lines of those sessions, and writes it under
-   state/NAME/batch_id=N.  The current state of a session is the version of
-   the last batch that touched it.
+3. brings every registered state up to date and writes it under
+   state/NAME/batch_id=N.  Where all new lines of a session come after those it
+   had, its state goes on from the last version with the new items only; a late
+   batch makes the session's state be computed again from its landed lines.
+   progress/batch_id=N says, for each session the batch touched, how far it is.
 
 Positions (seq) are always derived from the landed lines in (batch_time, pos)
 order, so a late batch takes its place by batch_time and renumbers later
@@ -25,25 +26,40 @@ committed batch without losing or repeating lines.
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from pointmine.functions.parsing import parse_item_line
+from pointmine.functions.times import utc_day
+from pointmine.operators.groups import attach
+from pointmine.session import exists
 from pointmine.sources import items as I
 from pointmine.sources.tables import SCHEMAS, table_path
 
 LINE_KEY = I.LINE_KEY
 
-StateFn = Callable[[DataFrame], DataFrame]
+# (items, old) -> rows.  items: numbered items that are new to the state; old:
+# the rows kept so far for the sessions that go on, or None if there are none.
+StateFn = Callable[[DataFrame, DataFrame | None], DataFrame]
 
+# Files that one micro-batch reads, so that a backlog is worked off in steps.
+FILES_PER_BATCH = 200
 
-def read_item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+@dataclass(frozen=True)
+class State:
+    """What a job keeps per session.  With grows, update returns only rows to
+    add to those kept; otherwise all rows of the sessions it gets."""
+
+    update: StateFn
+    grows: bool = False
+
+
+def read_item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """item_lines of a folder as a streaming DataFrame with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["item_lines"])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    reader = spark.readStream.schema(SCHEMAS["item_lines"]).option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(folder, "item_lines")
     if _is_dir(spark, path):
         return reader.parquet(path)
@@ -59,7 +75,7 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 class ItemStreamJob:
-    def __init__(self, spark: SparkSession, root: str, states: dict[str, StateFn] | None = None):
+    def __init__(self, spark: SparkSession, root: str, states: dict[str, State] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.states = states or {}
@@ -67,10 +83,8 @@ class ItemStreamJob:
     # -- landed data ---------------------------------------------------------
 
     def _read(self, sub: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(f"{self.root}/{sub}")
-        except AnalysisException:
-            return None
+        path = f"{self.root}/{sub}"
+        return self.spark.read.parquet(path) if exists(self.spark, path) else None
 
     def landed_lines(self) -> DataFrame:
         """All landed distinct lines with their parse result."""
@@ -94,58 +108,95 @@ class ItemStreamJob:
             return self.spark.createDataFrame([], "session_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, reason STRING")
         return df.drop("batch_id")
 
-    def state(self, name: str) -> DataFrame:
-        """Current version of a state: per session, the rows written by the
-        last batch that touched the session."""
-        df = self._read(f"state/{name}")
+    def progress(self, before: int | None = None) -> DataFrame | None:
+        """Per session: items so far, the last (batch_time, pos), the batch that
+        brought it there (version) and the one since which rows were only added."""
+        df = self._read("progress")
         if df is None:
+            return None
+        if before is not None:
+            df = df.where(F.col("batch_id") < F.lit(before))
+        rows = F.max_by(F.struct("n_items", "last", "since"), "batch_id")
+        per = df.groupBy("session_id").agg(F.max("batch_id").alias("version"), rows.alias("p"))
+        return per.select("session_id", "version", "p.*")
+
+    def state(self, name: str, before: int | None = None) -> DataFrame:
+        """Current rows of a state; with before, as they were before a batch."""
+        df, progress = self._read(f"state/{name}"), self.progress(before)
+        if df is None or progress is None:
             raise LookupError(f"no state {name} yet")
-        latest = df.groupBy("session_id").agg(F.max("batch_id").alias("batch_id"))
-        return df.join(latest, ["session_id", "batch_id"], "left_semi").drop("batch_id")
+        first = "since" if self.states[name].grows else "version"
+        spans = progress.select("session_id", F.col(first).alias("_first"), F.col("version").alias("_last")).persist()
+        kept = attach(df, spans, ["session_id"], spans.count())
+        return kept.where(F.col("batch_id").between(F.col("_first"), F.col("_last"))).drop("batch_id", "_first", "_last")
 
     # -- micro-batch ---------------------------------------------------------
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.dropDuplicates(LINE_KEY).withColumn("day", F.to_date("batch_time")).persist()
-        days = [r[0] for r in new.select("day").distinct().collect()]
-        landed = self._read("lines")
-        if landed is not None and days:
-            earlier = landed.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
-            new = new.join(earlier, LINE_KEY, "left_anti")
-        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(
-            *batch.columns, "p.item", "p.reason", "day", F.lit(batch_id).cast("long").alias("batch_id")
-        ).persist()
+    def _write(self, rows: DataFrame, sub: str, batch_id: int, *partitions: str) -> None:
+        """Replaces exactly what this batch wrote before, if it is a repeat."""
         (
-            parsed.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day", "batch_id")
-            .parquet(f"{self.root}/lines")
-        )
-        (
-            parsed.where(F.col("reason").isNotNull())
-            .select(*LINE_KEY, "line", "reason", "batch_id")
+            rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{self.root}/quarantine")
+            .partitionBy(*partitions, "batch_id")
+            .parquet(f"{self.root}/{sub}")
         )
-        touched = parsed.where(F.col("reason").isNull()).select("session_id").distinct()
-        if self.states and touched.limit(1).count() > 0:
-            touched = touched.persist()
-            items = self.items(touched).persist()
-            for name, fn in self.states.items():
-                (
-                    fn(items)
-                    .withColumn("batch_id", F.lit(batch_id).cast("long"))
-                    .write.mode("overwrite")
-                    .option("partitionOverwriteMode", "dynamic")
-                    .partitionBy("batch_id")
-                    .parquet(f"{self.root}/state/{name}")
-                )
-            items.unpersist()
-            touched.unpersist()
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        received = batch.dropDuplicates(LINE_KEY).withColumn("day", utc_day("batch_time")).persist()
+        days = [r[0] for r in received.select("day").distinct().collect()]
+        landed, new = self._read("lines"), received
+        if landed is not None and days:
+            earlier = landed.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
+            new = received.join(earlier, LINE_KEY, "left_anti")
+        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.columns, "p.item", "p.reason", "day").persist()
+        self._write(parsed, "lines", batch_id, "day")
+        self._write(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"), "quarantine", batch_id)
+        self._advance(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, "item"), batch_id)
         parsed.unpersist()
-        new.unpersist()
+        received.unpersist()
+
+    def _advance(self, valid: DataFrame, batch_id: int) -> None:
+        """Brings the states of the touched sessions up to date."""
+        place = F.struct("batch_time", "pos")
+        touched = valid.groupBy("session_id").agg(F.min(place).alias("first"), F.max(place).alias("new_last"), F.count(F.lit(1)).alias("new"))
+        before = self.progress(batch_id)
+        if before is None:
+            before = self.spark.createDataFrame([], "session_id BIGINT, version BIGINT, n_items BIGINT, last STRUCT<batch_time: TIMESTAMP, pos: INT>, since BIGINT")
+        touched = (
+            touched.join(before, "session_id", "left")
+            .withColumn("late", F.coalesce(F.col("first") < F.col("last"), F.lit(False)))
+            .withColumn("goes_on", F.col("last").isNotNull() & ~F.col("late"))
+            .persist()
+        )
+        n_touched = touched.count()
+        if n_touched and self.states:
+            late = touched.where("late").select("session_id")
+            offsets = touched.select("session_id", "late", F.coalesce("n_items", F.lit(0)).alias("offset"))
+            items = attach(I.number_items(valid), offsets, ["session_id"], n_touched).where("NOT late")
+            items = items.select("session_id", (F.col("seq") + F.col("offset")).alias("seq"), "item", "batch_time", "pos")
+            if not late.isEmpty():
+                items = items.unionByName(self.items(late))
+            items = items.persist()
+            going = touched.where("goes_on").select("session_id")
+            for name, state in self.states.items():
+                old = None
+                if not going.isEmpty() and exists(self.spark, f"{self.root}/state/{name}"):
+                    old = self.state(name, batch_id).join(F.broadcast(going) if n_touched < 1_000_000 else going, "session_id", "left_semi")
+                self._write(state.update(items, old), f"state/{name}", batch_id)
+            items.unpersist()
+        if n_touched:
+            self._write(
+                touched.select(
+                    "session_id",
+                    (F.coalesce("n_items", F.lit(0)) + F.col("new")).alias("n_items"),
+                    F.greatest("last", "new_last").alias("last"),
+                    F.when(F.col("goes_on"), F.col("since")).otherwise(F.lit(batch_id)).cast("long").alias("since"),
+                ),
+                "progress",
+                batch_id,
+            )
+        touched.unpersist()
 
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         """Runs the stream to the end of the available input (or until

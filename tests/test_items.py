@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pointmine.functions.seeded import seeded_uniform
 from pointmine.operators import frequent as FR
 from pointmine.sources import items as I
+from pointmine.plans.streams import DISTINCT
 from pointmine.streaming.items import ItemStreamJob
 
 BATCHES = [["1", "2", "1", "3"], ["1", "2", "4", "1"], ["2", "5", "1", "6"], ["7", "7"]]
@@ -94,7 +95,7 @@ def test_stream_equals_table_for_any_split_with_late_and_replayed_batches(spark)
     order = [0, 1, 3, 2, 0]
     parts = [lines(spark, [BATCHES[b]]).withColumn("batch_time", F.col("batch_time") + F.expr(f"INTERVAL {10 * b} MILLISECONDS")) for b in order]
     write_batches(spark, src, parts)
-    job = stream_items(spark, src, tempfile.mkdtemp(prefix="items-dst-"), {"distinct": lambda it: it.groupBy("session_id", "item").agg(F.min("seq").alias("first_seq"))})
+    job = stream_items(spark, src, tempfile.mkdtemp(prefix="items-dst-"), {"distinct": DISTINCT})
     got = sorted((r.seq, r.item) for r in job.items().collect())
     assert got == want
     distinct = {r.item: r.first_seq for r in job.state("distinct").collect()}

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from pointmine.plans import kcenter, runs, streams
+from pointmine.plans import items, kcenter, runs, streams
 from tests.test_kcenter import traverse
 
 
@@ -62,8 +62,8 @@ def test_single_traversal_is_one_shard(spark, sf0001):
 
 def test_stream_jobs_equal_their_table_forms(spark, sf0001):
     got = streams.stream_frequent_job(spark, sf0001).toPandas().sort_values(["run_id", "session_id", "method", "item"]).reset_index(drop=True)
-    want = runs.stream_frequent_job_table(spark, sf0001).toPandas().sort_values(["run_id", "session_id", "method", "item"]).reset_index(drop=True)
+    want = runs.frequent_run_table(runs.frequent_run_results(spark, sf0001)).toPandas().sort_values(["run_id", "session_id", "method", "item"]).reset_index(drop=True)
     assert got.equals(want)
     got = streams.stream_distinct_job(spark, sf0001).toPandas().sort_values(["run_id", "session_id"]).reset_index(drop=True)
-    want = runs.stream_distinct_job_table(spark, sf0001).toPandas().sort_values(["run_id", "session_id"]).reset_index(drop=True)
+    want = runs.distinct_run_summary(*runs.distinct_run_ledger(spark, sf0001, items.items(spark, sf0001))).toPandas().sort_values(["run_id", "session_id"]).reset_index(drop=True)
     assert got.equals(want)

@@ -37,3 +37,16 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
 def test_top_k_limits_before_the_shuffle(spark, sf0001):
     p = plan(points.smallest_cells(spark, sf0001))
     assert "WindowGroupLimit" in p
+
+
+def test_item_counts_scan_once_without_a_join(spark, sf0001):
+    spark.catalog.clearCache()
+    p = plan(items.item_counts(spark, sf0001))
+    assert p.count("FileScan") == 1 and "Join" not in p
+
+
+def test_cells_are_not_shuffled_after_they_spread(spark, sf0001):
+    # Read from the result down: the 49 offsets are expanded above the last exchange.
+    spark.catalog.clearCache()
+    p = plan(points.cell_neighborhoods(spark, sf0001))
+    assert p.index("Generate") < p.index("Exchange")
