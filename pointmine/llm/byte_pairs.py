@@ -31,6 +31,8 @@ from pointmine.llm.lexicon import Lexicon, compile_lexicon, mapped, share
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: From U+0530 on, scripts hold letters that are newer than the tokenizer library's Unicode tables.
 NEWER = re.compile("[\u0530-\U0010ffff]")
+#: Bytes of text whose words a task counts before it sends them.
+COUNTED_BYTES = 16_000_000
 #: Bytes from which a piece is merged alone.
 LONG = 200
 #: Pieces remembered by a Python process.
@@ -199,17 +201,27 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for _, offsets, data in text_slices(batch.column("text"), 16_000_000):
+            held, size = [], 0
+            for first, offsets, data in text_slices(batch.column("text")):
                 starts, ends, hashes, _ = words(offsets, data)
-                _, example, counts = np.unique(hashes, return_index=True, return_counts=True)
-                whole = data.tobytes()
-                found = [whole[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)]
-                for i in range(0, len(found), 50_000):
-                    yield pa.RecordBatch.from_pydict({"word": pa.array(found[i : i + 50_000], pa.binary()).cast(pa.string()), "n": counts[i : i + 50_000].astype(np.int64)})
+                held.append((data.tobytes(), starts + size, ends + size, hashes))
+                size += len(data)
+                if size > COUNTED_BYTES or first + len(offsets) > len(batch):
+                    yield from _counted(*zip(*held, strict=True))
+                    held, size = [], 0
 
     return docs.select("text").mapInArrow(count, "word string, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _counted(texts: tuple[bytes, ...], *found: tuple[np.ndarray, ...]) -> Iterator[pa.RecordBatch]:
+    """Each different word with its count, from the words' starts, ends and hashes in the joined texts."""
+    whole = b"".join(texts)
+    starts, ends, hashes = map(np.concatenate, found)
+    _, example, counts = np.unique(hashes, return_index=True, return_counts=True)
+    different = pa.array([whole[a:b] for a, b in zip(starts[example].tolist(), ends[example].tolist(), strict=True)], pa.binary()).cast(pa.string())
+    yield from pa.table({"word": different, "n": counts.astype(np.int64)}).to_batches(50_000)
+
+
 def frequent_words(docs: DataFrame, share_of_words: float = 1e-6) -> list[str]:
     """Words that make up at least this share of all words; so there are at most 1/share of them."""
     counts = saved(word_counts(docs).where("n > 1"))
