@@ -4,7 +4,6 @@ independence from batch boundaries, restarts and replays."""
 import datetime as dt
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from pointmine.functions.seeded import seeded_uniform

@@ -4,7 +4,6 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-import pytest
 
 from pointmine.plans import items, kcenter, runs, streams
 from tests.test_kcenter import traverse

@@ -1,6 +1,5 @@
 """Outlier operators on hand-sized point sets, against brute force."""
 
-import math
 
 import pytest
 from hypothesis import given, settings
