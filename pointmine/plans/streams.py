@@ -65,7 +65,7 @@ def sticky_state(n: int, phi: float, epsilon: float, delta: float, seed: int) ->
         prefix = items.where(F.col("seq") < F.lit(int(n))).select(*SESSION_ITEM, "seq")
         drawn = prefix.where(seeded_uniform(seed, "sticky", F.col("seq")) <= F.lit(rate))
         tracked = _with(old, drawn.select(*SESSION_ITEM, F.col("seq").alias("first_seq"), F.lit(0).cast("long").alias("est_count")))
-        tracked = tracked.groupBy(*SESSION_ITEM).agg(F.min("first_seq").alias("first_seq"), F.sum("est_count").alias("est_count")).persist()
+        tracked = tracked.groupBy(*SESSION_ITEM).agg(F.min("first_seq").alias("first_seq"), F.sum("est_count").alias("est_count"))
         # Items are counted by themselves first: a very frequent one is then a row per task and session.
         seen = attach(prefix, tracked.drop("est_count"), SESSION_ITEM, tracked.count()).where(F.col("seq") >= F.col("first_seq"))
         counted = tracked.unionByName(seen.select(*SESSION_ITEM, "first_seq", F.lit(1).cast("long").alias("est_count")))

@@ -126,7 +126,7 @@ class ItemStreamJob:
         if df is None or progress is None:
             raise LookupError(f"no state {name} yet")
         first = "since" if self.states[name].grows else "version"
-        spans = progress.select("session_id", F.col(first).alias("_first"), F.col("version").alias("_last")).persist()
+        spans = progress.select("session_id", F.col(first).alias("_first"), F.col("version").alias("_last"))
         kept = attach(df, spans, ["session_id"], spans.count())
         return kept.where(F.col("batch_id").between(F.col("_first"), F.col("_last"))).drop("batch_id", "_first", "_last")
 
