@@ -1,11 +1,10 @@
 """Nearest neighbours by inner product with a permutation index.
 
 Every vector is described by the order in which it sees its nearest pivots.
-Vectors that are near to each other see them in nearly the same order, which the
-footrule distance of two orders measures without touching the vectors.  Vectors
+Vectors that are near to each other see them in nearly the same order.  Vectors
 are posted in the inverted files of their first pivots.  A query looks into the
-files of its own first pivots, ranks what it finds there by footrule distance,
-and compares the best of it exactly.
+files of its own first pivots and is compared with every vector there: a matrix
+product costs less for each vector than a comparison of orders would.
 
 Inner products prefer long vectors.  For pivots and orders only, a further
 component brings all vectors to the same length, which turns the largest inner
@@ -28,18 +27,14 @@ class Index:
     """How the index is built and searched.
 
     pivots: as many times the square root of the number of vectors.
-    seen: pivots in the order that describes a vector.
     posted: inverted files that hold a vector.
     probed: inverted files that a query looks into.
-    compared: vectors of a file that are compared exactly with a query.
     part: vectors of an inverted file that one task holds; longer files are split.
     """
 
     pivots: float = 0.5
-    seen: int = 16
     posted: int = 3
     probed: int = 16
-    compared: int = 400
     part: int = 20_000
     seed: int = 5
 
@@ -69,26 +64,22 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray, seen: int) -> np.ndarray:
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1).astype(np.int32)
 
 
-def footrule(order: np.ndarray, places: np.ndarray, total: np.ndarray) -> np.ndarray:
-    """Footrule distance of a query's order to many.
-
-    places: for each vector, its place for every pivot (the length of an order,
-    if it does not see it); total: the sum over a vector of what it would add if
-    the query saw none of its pivots.
-    """
-    own = places[:, order].astype(np.int32)
-    seen = len(order)
-    return total + np.abs(own - np.arange(seen)).sum(1) - (seen - own).sum(1)
-
-
-def _best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, chosen: Iterator[np.ndarray], k: int) -> pa.Table:
-    """The k nearest of the chosen vectors for each query, equal scores by id."""
+def _best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, cells: int = 4_000_000) -> pa.Table:
+    """The k nearest of the vectors for each query, equal scores by id; `cells` products are held at once."""
     out = []
-    for query, own, some in zip(queries, query_ids, chosen, strict=True):
-        some = some[ids[some] != own]
-        scores = np.einsum("ij,j->i", vectors[some], query)
-        top = np.lexsort((ids[some], -scores))[:k]
-        out.append((np.full(len(top), own), ids[some][top], scores[top]))
+    rows = max(1, cells // max(1, len(ids)))
+    # A matrix product rounds differently from case to case, so it only rules out what is surely too far.
+    slack = 4 * np.finfo(float).eps * vectors.shape[1] * np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
+    for start in range(0, len(queries) if len(ids) else 0, rows):
+        for query, own, rough in zip(queries[start:], query_ids[start:], queries[start : start + rows] @ vectors.T, strict=False):
+            some = np.arange(len(ids))
+            if len(ids) > k + 1:  # one more, as the query itself may be among them
+                edge = np.partition(rough, len(ids) - k - 1)[len(ids) - k - 1]
+                some = np.flatnonzero(rough >= edge - slack * np.sqrt(query @ query))
+            some = some[ids[some] != own]
+            scores = np.einsum("ij,j->i", vectors[some], query)
+            top = np.lexsort((ids[some], -scores))[:k]
+            out.append((np.full(len(top), own), ids[some][top], scores[top]))
     found = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0)] * 3
     return pa.table([pa.array(x).cast(t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
 
@@ -123,7 +114,7 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, index: Index = Index())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders = _orders(_levelled(_matrix(batch.column("vector")), longest), pivots.value, index.seen)
+            orders = _orders(_levelled(_matrix(batch.column("vector")), longest), pivots.value, max(index.posted, index.probed))
             yield batch.append_column("seen", pa.array(list(orders), pa.list_(pa.int32())))
 
     described = usable.withColumn("asks", F.coalesce(F.expr(query), F.lit(False))).mapInArrow(describe, "vec_id bigint, vector array<double>, asks boolean, seen array<int>")
@@ -136,31 +127,12 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, index: Index = Index())
 
     def search(rows: pa.Table) -> pa.Table:
         probe = rows.column("probe").to_numpy()
-        (asking, query_ids, orders), (held, ids, seen) = (
-            (_matrix(t.column("vector").combine_chunks()), t.column("vec_id").to_numpy(), _matrix(t.column("seen").combine_chunks()).astype(np.int64))
-            for t in (rows.filter(pa.array(probe)), rows.filter(pa.array(~probe)))
+        (asking, query_ids), (held, ids) = (
+            (_matrix(t.column("vector").combine_chunks()), t.column("vec_id").to_numpy()) for t in (rows.filter(pa.array(probe)), rows.filter(pa.array(~probe)))
         )
-        if not len(ids) or not len(query_ids):
-            return _best(asking[:0], held, query_ids[:0], ids, iter(()), k)
-        length = seen.shape[1]
-        places = np.full((len(ids), len(pivots.value)), length, np.uint8)
-        places[np.arange(len(ids))[:, None], seen] = np.arange(length)
-        total = np.full(len(ids), length * (length + 1) // 2)
-
-        def chosen() -> Iterator[np.ndarray]:
-            for order in orders:
-                far = footrule(order, places, total)
-                if len(ids) <= index.compared:
-                    yield np.arange(len(ids))
-                else:
-                    edge = np.partition(far, index.compared - 1)[index.compared - 1]
-                    tied = np.flatnonzero(far == edge)
-                    sure = np.flatnonzero(far < edge)
-                    yield np.concatenate([sure, tied[np.argsort(ids[tied])][: index.compared - len(sure)]])
-
-        return _best(asking, held, query_ids, ids, chosen(), k)
-
-    found = posted.unionByName(asked).groupBy("file", "part").applyInArrow(search, _FOUND)
+        return _best(asking, held, query_ids, ids, k)
+
+    found = posted.unionByName(asked).drop("seen").groupBy("file", "part").applyInArrow(search, _FOUND)
     ranked = _ranked(found, k).persist()
     enough = ranked.groupBy("query_id").count().where(F.col("count") >= min(k, count - 1))
     short = [r[0] for r in usable.where(query).select("vec_id").join(enough, F.col("vec_id") == F.col("query_id"), "left_anti").collect()]
@@ -182,8 +154,7 @@ def exact_nearest(vectors: DataFrame, query, k: int = 20, block: int = 1000) ->
             queries, query_ids = sent.value
             for batch in batches:
                 ids = batch.column("vec_id").to_numpy()
-                everything = (np.arange(len(ids)) for _ in query_ids)
-                yield from _best(queries, _matrix(batch.column("vector")), query_ids, ids, everything, k).to_batches()
+                yield from _best(queries, _matrix(batch.column("vector")), query_ids, ids, k).to_batches()
 
         part = usable.mapInArrow(compare, _FOUND)
         out = part if out is None else out.union(part)

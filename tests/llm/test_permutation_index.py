@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pointmine.llm import permutation_index as index
@@ -49,6 +50,21 @@ def test_recall(spark, sf001):
 
 def test_split_files_find_the_same(spark, sf0001):
     frame = read_table(spark, sf0001, "embeddings")
-    many = index.Index(part=20, compared=10_000)
-    whole = index.Index(compared=10_000)
-    assert answers(index.nearest(frame, "vec_id % 20 = 0", index=many)) == answers(index.nearest(frame, "vec_id % 20 = 0", index=whole))
+    many = index.Index(part=20)
+    assert answers(index.nearest(frame, "vec_id % 20 = 0", index=many)) == answers(index.nearest(frame, "vec_id % 20 = 0"))
+
+
+def test_recall_in_long_files(spark):
+    """100,000 made-up vectors in clusters of very different sizes: an inverted file holds thousands."""
+    rng = np.random.default_rng(3)
+    centers = rng.normal(size=(200, 64))
+    cluster = (200 * rng.random(100_000) ** 2).astype(int)
+    vectors = (centers[cluster] + 0.7 * rng.normal(size=(100_000, 64))).astype(np.float32)
+    frame = spark.createDataFrame(pa.table({"vec_id": np.arange(100_000), "embedding": pa.array(list(vectors))})).repartition(8).persist()
+    got = answers(index.nearest(frame, "vec_id % 500 = 0"))
+    scores = vectors[::500].astype(float) @ vectors.T.astype(float)
+    scores[np.arange(200), np.arange(0, 100_000, 500)] = -np.inf
+    want = np.argpartition(-scores, 20, axis=1)[:, :20]
+    recall = sum(len({i for i, _ in got[500 * n]} & set(row)) for n, row in enumerate(want.tolist())) / want.size
+    frame.unpersist()
+    assert recall >= 0.9, recall
