@@ -4,7 +4,8 @@ Three patterns find secrets of known form.  Others are found by novelty: a long
 run of letters and digits near a word such as `key` or `auth` is compressed
 behind its surroundings with a dictionary of common identifiers.  Names, words
 and repeated values cost few extra bytes there; random strings cost nearly their
-full information, and are reported.
+full information, and are reported.  Credentials of several parts, such as keys
+over many lines or tokens with dots, are announced once for all their parts.
 """
 
 from __future__ import annotations
@@ -25,8 +26,16 @@ KINDS = ("assign", "access", "hex", "novel")
 ASSIGN = re.compile(rb"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE)
 ACCESS = re.compile(rb"AKIA[A-Z0-9]+")
 HEX = re.compile(rb"[0-9a-f]+")
-#: Candidates for novelty: long runs that hold a digit and a letter, after a word that announces a credential.
-CANDIDATE = re.compile(rb"(?=[+/_=-]*[A-Za-z0-9+/_=-]*[0-9])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: Candidates for novelty: long runs after a word that announces a credential; the letter of an escaped line break is not part of them.
+CANDIDATE = re.compile(rb"(?!(?<=\\)[nr])(?=[^A-Za-z]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}")
+#: What stands between the parts of one credential: a dot or a line break, which may be escaped.
+JOINT = re.compile(rb"\.|\r?\n[\x20\t]*|(?:\\r)?\\n")
+#: The last line of a key, if it is too short for a candidate.
+REST = re.compile(rb"(?:%b)([A-Za-z0-9+/=]{1,15})(?=(?:%b)-----END)" % (JOINT.pattern, JOINT.pattern))
+#: Parts of names in mixed case, and the share of letters in them from which a run without digits is a name.
+#: Long words are as novel as random letters, so novelty alone cannot tell them apart.
+NAME_PARTS = re.compile(rb"[A-Z]?[a-z]{3,}|(?<![A-Za-z])[A-Z]+(?![a-z])")
+NAMED = 0.7
 SENSITIVE = re.compile(rb"key|secret|token|passw|pwd|auth|bearer|credential|private|login|signature", re.IGNORECASE)
 #: Bytes before a candidate in which such a word counts, and bytes on each side that it is compressed with.
 NEAR = 40
@@ -62,6 +71,14 @@ def novelty(text: bytes, start: int, end: int, dictionary: bytes = IDENTIFIERS.e
     return (len(compress(after + before + text[start:end])) - len(compress(after + before))) / (end - start)
 
 
+def _is_name(run: bytes) -> bool:
+    """Whether a run has no digit and consists of words."""
+    letters = run.translate(None, b"+/_=-")
+    if not letters.isalpha():
+        return False
+    return letters.islower() or letters.isupper() or sum(map(len, NAME_PARTS.findall(run))) >= NAMED * len(letters)
+
+
 def scan(text: bytes) -> list[tuple[int, int, int, int]]:
     """Secrets as (start, kind number, end, start of the value) in bytes, in order."""
     found = []
@@ -74,12 +91,18 @@ def scan(text: bytes) -> list[tuple[int, int, int, int]]:
         found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text) if m.end() - m.start() >= 32]
     if SENSITIVE.search(lower) and b"x" * 16 in text.translate(_RUN_MARKS):
         known = list(found)
+        reach = len(text)  # end of the last announced part
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            if any(a < end and start < b for a, _, b, _ in known) or not SENSITIVE.search(text, max(0, start - NEAR), start):
+            within = [(kind, b) for a, kind, b, _ in known if a < end and start < b]
+            announced = SENSITIVE.search(text, max(0, start - NEAR), start) or JOINT.fullmatch(text, reach, start) or any(KINDS[kind] != "hex" for kind, _ in within)
+            if not announced or not within and _is_name(m[0]):
                 continue
-            if novelty(text, start, end) >= NOVELTY:
+            reach = max([end, *(b for _, b in within)])
+            if not within and novelty(text, start, end) >= NOVELTY:
                 found.append((start, 3, end, start))
+            if rest := REST.match(text, reach):
+                found.append((rest.start(1), 3, rest.end(1), rest.start(1)))
     return sorted(found)
 
 
