@@ -4,6 +4,11 @@ Every run of GRAM bytes has a hash.  Of each WINDOW consecutive runs the one
 with the smallest hash is kept, the rightmost of equal ones, with its position.
 Two texts that share GRAM + WINDOW - 1 bytes therefore share a kept hash, and
 its positions say where.
+
+Short texts have smaller windows, so that two of them still share a kept hash
+when a third of one is replaced.  A smaller window keeps all that a larger one
+keeps and more, so short and long texts compare as before.  The shortest texts
+hold too few whole runs and are compared by pairs of bytes.
 """
 
 from __future__ import annotations
@@ -18,18 +23,23 @@ from pyspark.sql import functions as F
 
 from pointmine.llm.arrays import byte_codes, runs
 
-GRAM = 32
-WINDOW = 64
+GRAM = 12
+WINDOW = 16
+#: Texts of fewer bytes do not hold a run in two thirds of their length.
+SHORT = GRAM * 3 // 2
 
 
-def winnow(text: bytes, gram: int = GRAM, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
+def winnow(text: bytes, gram: int | None = None, window: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Kept hashes of a text and their positions in bytes, by position.
 
+    Without `gram` and `window` they are GRAM and WINDOW, or less for a short text.
     A text shorter than a run counts as one run; an empty text has none.
     """
     data = np.frombuffer(text, np.uint8)
     if not len(data):
         return np.empty(0, np.uint64), np.empty(0, np.int64)
+    gram = gram or (GRAM if len(data) >= SHORT else 2)
+    window = window or (min(WINDOW, max(1, len(data) // 2 - gram + 1)) if len(data) >= SHORT else 1)
     hashes = runs(byte_codes()[data], min(gram, len(data)))
     window = min(window, len(hashes))
     # The position counts down in the low bits: equal hashes then compare by it, and the rightmost is smallest.

@@ -28,6 +28,16 @@ def test_shared_text_is_found():
         assert winnowing.likeness(winnowing.winnow(a)[0], winnowing.winnow(b)[0]) > 0
 
 
+def test_short_texts_resemble_their_edits():
+    """Made-up texts of every small length, the last third replaced."""
+    rng = random.Random(3)
+    for size in range(2, 130):
+        for _ in range(20):
+            text = bytes(rng.choices(range(97, 123), k=size))
+            edited = text[: size - size // 3] + bytes(rng.choices(range(65, 91), k=size // 3))
+            assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0, size
+
+
 def test_documents_and_their_next_ones(spark):
     docs = documents(spark, 80)
     rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (-r[0], r[1]))
