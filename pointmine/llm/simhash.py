@@ -133,11 +133,17 @@ def collisions(prints: np.ndarray, routes: np.ndarray, most_bits: int) -> tuple[
     return np.concatenate(firsts), np.concatenate(others)
 
 
+def _check_limit(most_bits: int) -> None:
+    if most_bits > 3:
+        raise ValueError(f"most_bits is {most_bits}, but only pairs within 3 bits are all found")
+
+
 def near_links(groups: DataFrame, most_bits: int = 3) -> DataFrame:
     """Links (a, b) between documents that join all fingerprints within `most_bits`.
 
     `groups` has one row (simhash, doc_id) for each different fingerprint.
     """
+    _check_limit(most_bits)
     tops = {n: flips(range(ROUTE_BITS), 0 if not n else n) for n in range((most_bits + 1) // 2 + 1)}
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,12 +181,13 @@ def near_links(groups: DataFrame, most_bits: int = 3) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """Groups of documents whose fingerprints are linked by steps of at most `most_bits` bits.
+    """Groups of documents whose fingerprints are linked by steps of at most `most_bits` bits, 3 or fewer.
 
     Returns one row per row of `docs` (doc_id, text): doc_id, fingerprint (16
     hexadecimal digits) and component_id, the smallest doc_id of the group.
     Null and empty texts have fingerprint zero and are linked like others.
     """
+    _check_limit(most_bits)
     rows = saved(fingerprints(docs, shingle))
     groups = saved(rows.groupBy("simhash").agg(F.min("doc_id").alias("doc_id")))
     roots = connected_components(near_links(groups.where("doc_id IS NOT NULL"), most_bits))

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from pointmine.llm import simhash
@@ -90,3 +91,9 @@ def test_components_of_a_long_chain_and_a_hot_node(spark):
     got = connected_components(spark.createDataFrame(pairs, "a bigint, b bigint")).collect()
     want = {a: b for a, b in groups(pairs).items() if a != b}
     assert dict(map(tuple, got)) == want
+
+
+@pytest.mark.parametrize("find", [simhash.near_links, simhash.near_duplicates, simhash.keep_one_of_each])
+def test_limits_that_would_lose_pairs_are_refused(find):
+    with pytest.raises(ValueError, match="most_bits"):
+        find(None, most_bits=4)
