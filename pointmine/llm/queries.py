@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointmine.llm import byte_pairs, language_id, mixing, passages, permutation_index, repeated_text, secret_scan, simhash, toxicity, winnowing
+from pointmine.llm import byte_pairs, language_id, mixing, passages, permutation_index, repeated_text, secret_scan, simhash, token_alignment, toxicity, winnowing
 from pointmine.llm.corpus import read_table
 
 
@@ -69,3 +69,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """What a mix of 1.5 times the corpus, weighted 5, 2, 1 over the sources, takes of each document."""
     return mixing.mix_report(read_table(spark, folder, "documents"), mixing.Mix(weights=(5, 2, 1), factor=1.5, repeats=2))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary cut the same documents."""
+    both = token_alignment.Tokenizers.read(tokenizer_file(), tokenizer_file("piece_bpe_32k.model"))
+    return token_alignment.alignment_report(read_table(spark, folder, "documents"), both)
