@@ -32,13 +32,11 @@ PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p
 #: From U+0530 on, scripts hold letters that are newer than the tokenizer library's Unicode tables.
 NEWER = re.compile("[\u0530-\U0010ffff]")
 #: Bytes of text whose words a task counts before it sends them.
-COUNTED_BYTES = 16_000_000
+COUNTED_BYTES = 6_000_000
 #: Bytes from which a piece is merged alone.
 LONG = 200
-#: Pieces remembered by a Python process.
-REMEMBERED = 600_000
-#: The encoder that this process used last, by the name of its lexicon; later tasks go on with what it remembers.
-_ENCODERS: dict[str, "Encoder"] = {}
+#: Pieces remembered by a task, about 350 bytes each.
+REMEMBERED = 200_000
 
 
 def byte_names() -> dict[str, int]:
@@ -236,13 +234,7 @@ def shared_encoder(docs: DataFrame, vocabulary: Vocabulary):
     name = share(spark, compile_lexicon(dict(zip(frequent, vocabulary.merge(frequent), strict=True))))
     sent = spark.sparkContext.broadcast(vocabulary)
 
-    def encoder() -> Encoder:
-        if name not in _ENCODERS:
-            _ENCODERS.clear()
-            _ENCODERS[name] = Encoder(sent.value, Lexicon(mapped(name)))
-        return _ENCODERS[name]
-
-    return encoder
+    return lambda: Encoder(sent.value, Lexicon(mapped(name)))
 
 
 def text_groups(column: pa.Array, size: int = 500) -> Iterator[list[str]]:

@@ -26,6 +26,8 @@ ORDER = 3
 UNIT = 4096
 #: What stands before the first byte of a text.
 PAD = 0x20
+#: Bits by which a text may cost more than its plain bytes.
+SURPLUS = 32
 UNKNOWN = "und"
 #: Bytes of text handled at once; grams that the table lacks are looked up together.
 SLICE_BYTES = 4_000_000
@@ -132,9 +134,14 @@ class LanguageModel:
             out[:, column] = np.add.reduceat(bits, starts, dtype=np.int64)
         return out
 
-    def predict(self, column: pa.Array) -> tuple[list[str], list[float]]:
-        """Language and confidence of each text; `und` and 0 for a text without a letter."""
-        languages, scores = [], []
+    def judge(self, column: pa.Array) -> tuple[list[str], list[float], list[bool]]:
+        """Language and confidence of each text, and whether it is in a learned language at all.
+
+        A text without a letter has `und` and 0.  One that costs more than its plain
+        bytes, and SURPLUS bits on top, is in none of the languages; at most one in
+        2**SURPLUS texts of a language does.
+        """
+        languages, scores, known = [], [], []
         for first, offsets, data in text_slices(column, SLICE_BYTES):
             lengths = self.code_lengths(offsets, data) / UNIT
             letters = np.concatenate([[0], np.cumsum(_LETTERS[data])])
@@ -143,11 +150,17 @@ class LanguageModel:
                 if not len(row) or not ascii_letters[i] and not any(map(str.isalpha, column[first + i].as_py() or "")):
                     languages.append(UNKNOWN)
                     scores.append(0.0)
+                    known.append(False)
                 else:
                     best = int(row.argmin())
                     languages.append(self.languages[best])
                     scores.append(float(1 / np.exp2(np.maximum(row[best] - row, -1000)).sum()))
-        return languages, scores
+                    known.append(bool(row[best] <= 8 * (offsets[i + 1] - offsets[i]) + SURPLUS))
+        return languages, scores, known
+
+    def predict(self, column: pa.Array) -> tuple[list[str], list[float]]:
+        """Language and confidence of each text; `und` and 0 for a text without a letter."""
+        return self.judge(column)[:2]
 
 
 _LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pointmine.llm import byte_pairs, language_id, mixing, passages, permutation_index, repeated_text, secret_scan, simhash, token_alignment, toxicity, winnowing
+from pointmine.llm import byte_pairs, language_id, mixing, passages, permutation_index, repeated_text, secret_scan, simhash, token_alignment, toxicity
 from pointmine.llm.corpus import read_table
 
 
@@ -31,11 +31,6 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify(docs, language_id.train(docs))
 
 
-def neighbour_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
-    """Winnowing fingerprints of all documents, of their edited texts, and how alike they are."""
-    return winnowing.compare_neighbours(read_table(spark, folder, "documents"))
-
-
 def passage_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without passages of 20 or more words that occur earlier."""
     return passages.repeat_report(read_table(spark, folder, "documents"), length=20)

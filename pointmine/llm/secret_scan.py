@@ -90,11 +90,15 @@ def scan(text: bytes) -> list[tuple[int, int, int, int]]:
     if b"x" * 32 in text.translate(_HEX_MARKS):
         found += [(m.start(), 2, m.end(), m.start()) for m in HEX.finditer(text) if m.end() - m.start() >= 32]
     if SENSITIVE.search(lower) and b"x" * 16 in text.translate(_RUN_MARKS):
-        known = list(found)
+        known, passed = sorted(found), 0
         reach = len(text)  # end of the last announced part
+        open_spans: list[tuple[int, int]] = []  # (kind number, end) of known spans that a later candidate may touch
         for m in CANDIDATE.finditer(text):
             start, end = m.span()
-            within = [(kind, b) for a, kind, b, _ in known if a < end and start < b]
+            while passed < len(known) and known[passed][0] < end:
+                open_spans.append(known[passed][1:3])
+                passed += 1
+            within = open_spans = [span for span in open_spans if start < span[1]]
             announced = SENSITIVE.search(text, max(0, start - NEAR), start) or JOINT.fullmatch(text, reach, start) or any(KINDS[kind] != "hex" for kind, _ in within)
             if not announced or not within and _is_name(m[0]):
                 continue
@@ -106,6 +110,15 @@ def scan(text: bytes) -> list[tuple[int, int, int, int]]:
     return sorted(found)
 
 
+def code_points(text: bytes, offsets: set[int]) -> dict[int, int]:
+    """The number of code points before each of some byte offsets, in one pass."""
+    out, done, count = {}, 0, 0
+    for offset in sorted(offsets):
+        count += len(text[done:offset].decode())
+        out[offset], done = count, offset
+    return out
+
+
 def find_secrets(docs: DataFrame) -> DataFrame:
     """One row (doc_id, secrets) per row of `docs` (doc_id, text).
 
@@ -119,7 +132,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
             rows = []
             for value in batch.column("text").cast(pa.binary()):
                 text = value.as_py() or b""
-                rows.append([{"kind": KINDS[k], "first": len(text[:a].decode()), "end": len(text[:b].decode())} for a, k, b, _ in scan(text)])
+                spans = scan(text)
+                place = code_points(text, {x for a, _, b, _ in spans for x in (a, b)})
+                rows.append([{"kind": KINDS[k], "first": place[a], "end": place[b]} for a, k, b, _ in spans])
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(rows, kind)], ["doc_id", "secrets"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, secrets array<struct<kind:string,first:bigint,end:bigint>>")

@@ -197,15 +197,18 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> Da
 
 
 def keep_one_of_each(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:
-    """The document with the smallest id of each group, with all its columns.
+    """One document of each group, with all its columns: the one with the smallest id.
 
-    Rows that repeat a doc_id count as one document, of which one row stays.
+    A document without an id goes by a hash of its text instead.  Rows with the
+    same id count as one document, of which one row stays.
     """
-    first = near_duplicates(docs, shingle, most_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = saved(first.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows")))
-    match = F.col("doc_id").eqNullSafe(F.col("_kept"))
-    out = docs.join(first.where("_rows = 1"), match, "left_semi")
+    _check_limit(most_bits)
+    name = F.coalesce("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    named = near_duplicates(docs.select(name.alias("doc_id"), "text"), shingle, most_bits)
+    first = saved(named.where("doc_id = component_id").groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_rows")))
+    out = docs.join(first.where("_rows = 1"), name == F.col("_kept"), "left_semi")
     repeated = first.where("_rows > 1")
     if repeated.isEmpty():
         return out
-    return out.union(docs.join(repeated, match, "left_semi").dropDuplicates(["doc_id"]))
+    rows = docs.join(repeated, name == F.col("_kept"), "left_semi").withColumn("_kept", name)
+    return out.union(rows.dropDuplicates(["_kept"]).drop("_kept"))

@@ -8,18 +8,20 @@ its positions say where.
 Short texts have smaller windows, so that two of them still share a kept hash
 when a third of one is replaced.  A smaller window keeps all that a larger one
 keeps and more, so short and long texts compare as before.  The shortest texts
-hold too few whole runs and are compared by pairs of bytes.
+hold too few whole runs: they have the hashes of all pairs of bytes instead, and
+so do somewhat longer ones besides their own, to be compared with them.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pointmine.llm.arrays import byte_codes, runs
 
@@ -27,6 +29,10 @@ GRAM = 12
 WINDOW = 16
 #: Texts of fewer bytes do not hold a run in two thirds of their length.
 SHORT = GRAM * 3 // 2
+#: Two thirds of a text of fewer bytes need not share a kept hash with it, so its pairs of bytes are compared.
+SURE = (GRAM + WINDOW - 1) * 3 // 2
+#: Texts of fewer bytes know their pairs of bytes; a longer one is no edit of a text shorter than SURE.
+PAIRED = 4 * SURE
 
 
 def winnow(text: bytes, gram: int | None = None, window: int | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -70,54 +76,47 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return float(2 * np.minimum(n[i], m[j]).sum() / (len(a) + len(b)))
 
 
-def compare_neighbours(docs: DataFrame, rows_per_range: int = 500, most_ranges: int = 4096) -> DataFrame:
-    """Fingerprint each text and the text after an edit that brings in the next document.
+@dataclass(frozen=True)
+class Fingerprint:
+    """Kept hashes of a text with their positions, and all hashes of its pairs of bytes if it is not long."""
 
-    Documents stand in descending order of doc_id (null last, equal ids by
-    text); after the last comes the first.  The edit replaces the last third of
-    a text (its length in code points divided by 3, rounded down) by as many of
-    the first code points of the next document, or all if it has fewer.
+    kept: tuple[np.ndarray, np.ndarray]
+    pairs: np.ndarray | None
+    short: bool
 
-    Returns one row per row of `docs` (doc_id, text; a null text is empty):
-    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited and near_next (likeness to the edited text and to the next
-    document).
+    @classmethod
+    @lru_cache(maxsize=4)
+    def of(cls, text: str) -> Fingerprint:
+        data = text.encode()
+        return cls(winnow(data), winnow(data, 2, 1)[0] if len(data) < PAIRED else None, len(data) < SURE)
+
+    def near(self, other: Fingerprint) -> float:
+        """Likeness of two texts, by pairs of bytes if one of them is too short for runs."""
+        if (self.short or other.short) and self.pairs is not None and other.pairs is not None:
+            return likeness(self.pairs, other.pairs)
+        return likeness(self.kept[0], other.kept[0])
+
+
+def compare_texts(rows: DataFrame) -> DataFrame:
+    """Fingerprint texts and edited texts, and compare each text with its edit and with another text.
+
+    One row per row of `rows` (doc_id, text, edited, next; null texts are empty):
+    doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited
+    and near_next (likeness from 0 to 1).
     """
-    # Ranges of ids are worked through in order, each by one task; it also gets the first document of the next range.
-    place = F.coalesce("doc_id", F.lit(-(2**63)))
-    rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), place.alias("place"))
-    count = min(most_ranges, max(1, rows.count() // rows_per_range))
-    bounds = sorted(set(rows.select("place").approxQuantile("place", [i / count for i in range(1, count)], 0.1 / count))) if count > 1 else []
-    bounds = F.array(*[F.lit(int(b)) for b in bounds]).cast("array<bigint>")
-    rows = rows.withColumn("range", F.size(F.filter(bounds, lambda b: b <= F.col("place"))))
-    heads = sorted(rows.select("range", "place").groupBy("range").agg(F.max("place")).collect(), reverse=True)
-    if not heads:
-        return docs.sparkSession.createDataFrame([], _COMPARED)
-    lender = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
-    lent = F.create_map(*[F.lit(x) for pair in lender.items() for x in pair])
-    borrowed = rows.where(F.col("place").isin(list(lender))).select("doc_id", "text", "place", lent[F.col("place")].alias("range"), F.lit(True).alias("borrowed"))
-    ordered = (
-        rows.withColumn("borrowed", F.lit(False))
-        .unionByName(borrowed)
-        .repartition("range")
-        .sortWithinPartitions("range", "borrowed", F.desc("place"), "text")
-    )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # (range, doc_id, text, kept) of the document that waits for its next one
         for batch in batches:
             out = []
-            for group, borrowed, doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("range", "borrowed", "doc_id", "text")), strict=True):
-                if borrowed and (last is None or last[0] != group):
-                    continue  # a further row of a borrowed id
-                kept = winnow(text.encode())
-                if last and last[0] == group:
-                    out.append(_compared(*last[1:], text, kept))
-                last = None if borrowed else (group, doc_id, text, kept)
-            if out:
-                yield pa.RecordBatch.from_arrays([pa.array(x, f.type) for x, f in zip(zip(*out, strict=True), _ARROW, strict=True)], schema=_ARROW)
+            for texts in zip(*(batch.column(c) for c in ("text", "edited", "next")), strict=True):
+                text, edited, after = (x.as_py() or "" for x in texts)
+                own, changed = Fingerprint.of(text), Fingerprint.of(edited)
+                near = own.near(changed), own.near(Fingerprint.of(after))
+                out.append((len(text), hashlib.sha256(edited.encode()).hexdigest(), digest(own.kept), digest(changed.kept), *near))
+            columns = zip(*out, strict=True) if out else [[]] * (len(_ARROW) - 1)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, f.type) for x, f in zip(columns, list(_ARROW)[1:], strict=True))], schema=_ARROW)
 
-    return ordered.mapInArrow(run, _COMPARED)
+    return rows.select("doc_id", "text", "edited", "next").mapInArrow(run, _COMPARED)
 
 
 _COMPARED = "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
@@ -125,18 +124,3 @@ _ARROW = pa.schema(
     [("doc_id", pa.int64()), ("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string())]
     + [("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64())]
 )
-
-
-def _compared(doc_id: int | None, text: str, kept: tuple, after: str, after_kept: tuple) -> tuple:
-    third = len(text) // 3
-    edited = (text[: len(text) - third] + after[:third]).encode()
-    edited_kept = winnow(edited)
-    return (
-        doc_id,
-        len(text),
-        hashlib.sha256(edited).hexdigest(),
-        digest(kept),
-        digest(edited_kept),
-        likeness(kept[0], edited_kept[0]),
-        likeness(kept[0], after_kept[0]),
-    )

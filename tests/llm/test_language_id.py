@@ -69,3 +69,12 @@ def test_odd_documents(spark):
     unlearned = language_id.train(nothing(spark))
     assert {r.lang_pred for r in language_id.identify(docs, unlearned).collect()} == {"und"}
     assert language_id.identify(nothing(spark), unlearned).count() == 0
+
+
+def test_other_languages_are_told_apart(spark, sf0001):
+    docs = read_table(spark, sf0001, "documents")
+    model = language_id.train(docs)
+    foreign = ["これは日本語の文章です。今日は天気がいいですね。", "Это предложение на русском языке, и оно достаточно длинное.", "xqzjkvw qqzxj wvkxqz jjqxz kwqvx zzxqj vkqwx jxzqk"]
+    assert model.judge(pa.array([*foreign, "123", None]))[2] == [False] * 5
+    own = docs.where("text RLIKE '[A-Za-z]'").select("text").toArrow().column("text")
+    assert all(model.judge(own)[2])

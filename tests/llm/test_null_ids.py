@@ -18,7 +18,7 @@ def docs(spark):
     "query",
     [
         simhash.near_duplicates,
-        winnowing.compare_neighbours,
+        lambda docs: winnowing.compare_texts(docs.selectExpr("doc_id", "text", "text AS edited", "words AS next")),
         passages.repeat_report,
         repeated_text.repeated_bytes_report,
         secret_scan.secret_report,
@@ -35,3 +35,10 @@ def test_every_row_stays(docs, query):
 
 def test_one_of_each_group(docs):
     assert 0 < simhash.keep_one_of_each(docs).count() < docs.count()
+
+
+def test_different_texts_without_ids_stay(spark):
+    rows = [(None, " ".join(f"{i}w{j}" for j in range(30))) for i in range(20)] + [(5, "an other text with some words")]
+    docs = spark.createDataFrame(rows + rows[:4], "doc_id bigint, text string")
+    kept = simhash.keep_one_of_each(docs)
+    assert sorted(r.text for r in kept.collect()) == sorted(text for _, text in rows)

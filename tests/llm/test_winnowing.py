@@ -29,27 +29,25 @@ def test_shared_text_is_found():
 
 
 def test_short_texts_resemble_their_edits():
-    """Made-up texts of every small length, the last third replaced."""
+    """Made-up texts of every small length, the last third replaced by as much, by less or by larger characters."""
     rng = random.Random(3)
     for size in range(2, 130):
-        for _ in range(20):
-            text = bytes(rng.choices(range(97, 123), k=size))
-            edited = text[: size - size // 3] + bytes(rng.choices(range(65, 91), k=size // 3))
-            assert winnowing.likeness(winnowing.winnow(text)[0], winnowing.winnow(edited)[0]) > 0, size
-
-
-def test_documents_and_their_next_ones(spark):
-    docs = documents(spark, 80)
-    rows = sorted(((r.doc_id, r.text or "") for r in docs.collect()), key=lambda r: (-r[0], r[1]))
+        for i in range(20):
+            text = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+            new = "".join(rng.choices("ABCDEFGHIJ" if i % 2 else "日本語😀🎉", k=rng.randint(0, size // 3)))
+            own, edited = winnowing.Fingerprint.of(text), winnowing.Fingerprint.of(text[: size - size // 3] + new)
+            assert own.near(edited) > 0 and edited.near(own) == own.near(edited), (text, new)
+    assert winnowing.Fingerprint.of("The cat sat on a mat.").near(winnowing.Fingerprint.of("The cat sat on")) > 0.7
+
+
+def test_rows_of_texts(spark):
+    texts = [t or "" for t in (r.text for r in documents(spark, 60).collect())]
+    rows = [(i, a, a[: len(a) // 2] + b[:20], b or None) for i, (a, b) in enumerate(zip(texts, texts[1:] + texts[:1], strict=True))]
+    got = winnowing.compare_texts(spark.createDataFrame(rows, "doc_id bigint, text string, edited string, next string")).collect()
     want = []
-    for (doc_id, text), (_, after) in zip(rows, rows[1:] + rows[:1], strict=True):
-        third = len(text) // 3
-        edited = text[: len(text) - third] + after[:third]
-        kept, kept_edited, kept_after = (winnowing.winnow(x.encode()) for x in (text, edited, after))
-        near = winnowing.likeness(kept[0], kept_edited[0]), winnowing.likeness(kept[0], kept_after[0])
-        want.append((doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), winnowing.digest(kept), winnowing.digest(kept_edited), *near))
-    for per_range in (10_000, 9, 1):
-        assert sorted(map(tuple, winnowing.compare_neighbours(docs, per_range).collect())) == sorted(want)
-    assert winnowing.compare_neighbours(nothing(spark)).count() == 0
-    alone = winnowing.compare_neighbours(docs.where(f"doc_id = {rows[0][0]}")).collect()
-    assert len(alone) == 1 and alone[0].near_next == 1
+    for i, text, edited, after in rows:
+        own, changed, other = (winnowing.Fingerprint.of(x or "") for x in (text, edited, after))
+        want.append((i, len(text), hashlib.sha256(edited.encode()).hexdigest(), winnowing.digest(own.kept), winnowing.digest(changed.kept), own.near(changed), own.near(other)))
+    assert sorted(map(tuple, got)) == want
+    empty = nothing(spark).selectExpr("doc_id", "text", "text AS edited", "text AS next")
+    assert winnowing.compare_texts(empty).count() == 0
