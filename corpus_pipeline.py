@@ -11,9 +11,9 @@ from pointmine.session import work_dir
 
 
 def languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language that the model knows; drop those without any letter."""
+    """Keep documents in a language that the model knows; drop others, and those without any letter."""
     model = spark.sparkContext.broadcast(language_id.train(docs))
-    return keep_rows(docs, lambda texts: [x != language_id.UNKNOWN for x in model.value.predict(texts)[0]])
+    return keep_rows(docs, lambda texts: model.value.judge(texts)[2])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
