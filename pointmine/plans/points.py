@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pointmine.functions.geometry import usable
 from pointmine.operators import outliers as O
 from pointmine.operators.groups import attach_sized
+from pointmine.operators.nearest import break_radii
 from pointmine.operators.ranking import first_k
 from pointmine.sources import points as S
 from pointmine.sources.tables import read_table
@@ -33,6 +34,14 @@ def point_neighbors(pts: DataFrame, keys: list[str], limit=None) -> DataFrame:
     return attach_sized(pts, counted, [*keys, "x", "y"], counted.count(), "w")
 
 
+def outlier_break_radius(spark: SparkSession, folder: str, m: int = 5) -> DataFrame:
+    """For every usable point the radius up to which it is an outlier: the distance
+    to its m-th nearest other point.  Null in a set of at most m points."""
+    pts = set_points(spark, folder)
+    radii = break_radii(O.merge_coincident(pts, ["set_id"]), "set_id", m).persist()
+    return attach_sized(pts, radii, ["set_id", "x", "y"], radii.count(), "w").select("point_id", "set_id", "radius")
+
+
 def count_points(spark: SparkSession, folder: str) -> DataFrame:
     return S.count_points(read_table(spark, folder, "points"))
 
