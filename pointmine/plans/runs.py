@@ -17,6 +17,7 @@ from pointmine.operators import frequent as FR
 from pointmine.operators import outliers as O
 from pointmine.operators.groups import attach
 from pointmine.operators.ranking import first_k
+from pointmine.operators.regions import dense_regions
 from pointmine.plans.kcenter import assign_points, coreset_centers, grid_counts_at
 from pointmine.plans.points import point_neighbors
 from pointmine.sources import items as I
@@ -454,3 +455,22 @@ def distinct_run_summary(items: DataFrame, ledger: DataFrame) -> DataFrame:
     )
     n_batches = ledger.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_batches"))
     return summary.join(n_batches, keys).select("run_id", "session_id", "n_batches", "n_processed", "n_distinct", "largest")
+
+
+# ---------------------------------------------------------------------------
+# Dense regions
+# ---------------------------------------------------------------------------
+
+
+def dense_regions_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Per valid outliers run, the connected regions of its points that are not
+    exact outliers.  The region of every such point is written to
+    out_dir/points, the regions to out_dir/regions."""
+    out_dir = out_dir or work_dir(spark, "dense_regions_job")
+    _, valid, n_runs = _runs(spark, folder, "outliers")
+    outliers = OutlierRuns(_curated_points(spark, folder), valid).outliers().select("run_id", "point_id")
+    dense = _run_points(spark, folder, valid, n_runs, ["d"]).join(outliers, ["run_id", "point_id"], "left_anti")
+    members, regions = dense_regions(dense.select("run_id", "d", "point_id", "x", "y"), ["run_id", "d"])
+    members.select("run_id", "point_id", "region").write.mode("overwrite").parquet(f"{out_dir}/points")
+    regions.drop("d").write.mode("overwrite").parquet(f"{out_dir}/regions")
+    return spark.read.parquet(f"{out_dir}/regions")
