@@ -13,8 +13,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pointmine.functions.times import utc_day
 from pointmine.operators import frequent as FR
 from pointmine.operators import outliers as O
+from pointmine.operators.arrivals import alerts, still_alerts
 from pointmine.operators.groups import attach
 from pointmine.operators.ranking import first_k
 from pointmine.operators.regions import dense_regions
@@ -22,8 +24,8 @@ from pointmine.plans.kcenter import assign_points, coreset_centers, grid_counts_
 from pointmine.plans.points import point_neighbors
 from pointmine.sources import items as I
 from pointmine.sources import points as SP
+from pointmine.session import checkpoint_dir, exists, work_dir
 from pointmine.sources.points import usable_points
-from pointmine.session import work_dir
 from pointmine.sources.tables import read_table
 
 
@@ -474,3 +476,52 @@ def dense_regions_job(spark: SparkSession, folder: str, out_dir: str | None = No
     members.select("run_id", "point_id", "region").write.mode("overwrite").parquet(f"{out_dir}/points")
     regions.drop("d").write.mode("overwrite").parquet(f"{out_dir}/regions")
     return spark.read.parquet(f"{out_dir}/regions")
+
+
+# ---------------------------------------------------------------------------
+# Points that arrive day by day
+# ---------------------------------------------------------------------------
+
+
+def daily_outlier_alerts(spark: SparkSession, folder: str, out_dir: str | None = None, first_day: str | None = None) -> DataFrame:
+    """Per valid outliers run and day: new points, alerts (outliers among the
+    points up to the end of their day) and the alerts that last so far.
+
+    Alerts are written to out_dir/alerts, a partition for each day, with their
+    neighbours at the end of it.  A later call with the same out_dir takes in the
+    days from first_day (YYYY-MM-DD) on.  It replaces what was stored for these
+    days, so a day can be repeated, and looks at earlier points only where new
+    ones arrive: the alerts that lasted until then are kept in out_dir/lasting,
+    and new points raise their counts."""
+    out_dir = out_dir or work_dir(spark, "daily_outlier_alerts")
+    _, valid, n_runs = _runs(spark, folder, "outliers")
+    points = usable_points(read_table(spark, folder, "points")).select("point_id", "set_id", "x", "y", utc_day("added_at").alias("day"))
+    points = attach(points, valid.select("run_id", "set_id", "d", "m"), ["set_id"], n_runs).drop("set_id").persist()
+    checkpoint_dir(spark)
+    keys = ["run_id", "d", "m"]
+    start = F.lit(first_day or "0001-01-01").cast("date")
+    new = points.where(F.col("day") >= start)
+    last = new.agg(F.max("day")).first()[0]
+    if last is not None:
+        found = alerts(new, points, keys)
+        found.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(f"{out_dir}/alerts")
+        stored = spark.read.parquet(f"{out_dir}/lasting").where(F.col("until") < start) if exists(spark, f"{out_dir}/lasting") else None
+        latest = stored and stored.agg(F.max("until")).first()[0]
+        since = F.col("day") > F.lit(latest) if latest else F.lit(True)
+        found = spark.read.parquet(f"{out_dir}/alerts").where(since).withColumnRenamed("day", "arrived").drop("neighbors")
+        lasting = alerts(found.withColumn("day", F.lit(last)), points, keys).drop("day")
+        if latest:
+            before = stored.where(F.col("until") == F.lit(latest)).drop("until")
+            lasting = lasting.unionByName(still_alerts(before, points.where(since), keys))
+        lasting = lasting.withColumn("until", F.lit(last)).checkpoint()
+        lasting.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("until").parquet(f"{out_dir}/lasting")
+        counts = [
+            spark.read.parquet(f"{out_dir}/alerts").groupBy("run_id", "day").agg(F.count("*").alias("n_alerts")),
+            lasting.groupBy("run_id", F.col("arrived").alias("day")).agg(F.count("*").alias("n_lasting")),
+        ]
+    else:
+        counts = [spark.createDataFrame([], f"run_id bigint, day date, {name} bigint") for name in ("n_alerts", "n_lasting")]
+    report = points.groupBy("run_id", "day").agg(F.count("*").alias("n_new"))
+    for count in counts:
+        report = report.join(count, ["run_id", "day"], "left")
+    return report.select("run_id", "day", "n_new", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("n_alerts", "n_lasting")])
