@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pointmine.session import checkpoint_dir
+from pointmine.session import work_dir
 
 
 def components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,12 +20,18 @@ def components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     neighbour of a node is ever gathered, never all of them.
     """
     keys = list(keys)
-    checkpoint_dir(links.sparkSession)
+    spark, folder, done = links.sparkSession, work_dir(links.sparkSession, "components"), count()
+
+    def stored(rows: DataFrame) -> DataFrame:
+        """Rows as a written table, whose true size Spark knows; estimates would multiply with every round."""
+        path = f"{folder}/{next(done)}"
+        rows.write.parquet(path)
+        return spark.read.parquet(path)
 
     def falling(a: str, b: str) -> list:
         return [*keys, F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
 
-    links = links.where("a <> b").select(*falling("a", "b")).distinct().checkpoint()
+    links = stored(links.where("a <> b").select(*falling("a", "b")).distinct())
     before = None
     while (state := _state(links, keys)) != before:
         before = state
@@ -33,7 +40,7 @@ def components(links: DataFrame, keys: Sequence[str]) -> DataFrame:
         handed = both.join(smallest, [*keys, "a"]).where("b > a").select(*keys, F.col("b").alias("a"), F.least("a", "low").alias("b")).distinct()
         smallest = handed.groupBy(*keys, "a").agg(F.min("b").alias("low"))
         rest = F.when(F.col("b") == F.col("low"), F.col("a")).otherwise(F.col("b"))
-        links = handed.join(smallest, [*keys, "a"]).select(*keys, rest.alias("a"), F.col("low").alias("b")).distinct().checkpoint()
+        links = stored(handed.join(smallest, [*keys, "a"]).select(*keys, rest.alias("a"), F.col("low").alias("b")).distinct())
     return links.select(*keys, F.col("a").alias("node"), F.col("b").alias("root"))
 
 

@@ -71,22 +71,18 @@ def _links(cells: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _touching(open_pairs: DataFrame, cells: DataFrame, points: DataFrame, keys: list[str]) -> DataFrame:
-    """Those pairs of regions (ra, rb) of which two points in the given cells are within d."""
-    coords = points.select(*keys, "i", "j", "x", "y").distinct()
-    box = ["i", "j", "x0", "x1", "y0", "y1"]
-    sides = {s: cells.select(*keys, F.col("node").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in box]) for s in ("a", "b")}
-    pairs = open_pairs.join(sides["a"], [*keys, "a"]).join(sides["b"], [*keys, "b"])
-
-    def reaching(side: str, other: str) -> DataFrame:
-        """Points of one cell that are within d of the other cell's outline."""
-        own = coords.select(*keys, F.col("i").alias(f"{side}_i"), F.col("j").alias(f"{side}_j"), "x", "y")
-        gaps = [min_abs_gap(F.col(c), F.col(c), F.col(f"{other}_{c}0"), F.col(f"{other}_{c}1")) for c in ("x", "y")]
-        rows = pairs.join(own, [*keys, f"{side}_i", f"{side}_j"]).where(gaps[0] * gaps[0] + gaps[1] * gaps[1] <= F.col("d") * F.col("d"))
-        return rows.select(*keys, "a", "b", "ra", "rb", F.col("x").alias(f"{side}x"), F.col("y").alias(f"{side}y"))
-
-    both = reaching("a", "b").join(reaching("b", "a"), [*keys, "a", "b", "ra", "rb"])
-    near = sq_dist(F.col("ax"), F.col("ay"), F.col("bx"), F.col("by")) <= F.col("d") * F.col("d")
-    return both.where(near).select(*keys, F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
+    """Those pairs of regions (ra, rb) of which two points in the given cells (a, b) are within d."""
+    pair = [*keys, "a", "b", "ra", "rb"]
+    outline = cells.select(*keys, F.col("node").alias("other"), F.struct("x0", "x1", "y0", "y1").alias("box"))
+    asked = open_pairs.select(*pair, F.inline(F.array(*[F.struct(F.col(x).alias("node"), F.col(y).alias("other")) for x, y in ("ab", "ba")])))
+    asked = asked.join(cells.select(*keys, "node", "i", "j"), [*keys, "node"]).join(outline, [*keys, "other"])
+    rows = asked.join(points.select(*keys, "i", "j", "x", "y").distinct(), [*keys, "i", "j"])
+    # Only points within d of the other cell's outline can be within d of its points.
+    gaps = [min_abs_gap(F.col(c), F.col(c), F.col(f"box.{c}0"), F.col(f"box.{c}1")) for c in ("x", "y")]
+    rows = rows.where(gaps[0] * gaps[0] + gaps[1] * gaps[1] <= F.col("d") * F.col("d")).select(*pair, (F.col("node") == F.col("a")).alias("first"), "x", "y").persist()
+    second = rows.where("NOT first").select(*pair, F.col("x").alias("ox"), F.col("y").alias("oy"))
+    near = sq_dist(F.col("x"), F.col("y"), F.col("ox"), F.col("oy")) <= F.col("d") * F.col("d")
+    return rows.where("first").join(second, pair).where(near).select(*keys, F.col("ra").alias("a"), F.col("rb").alias("b")).distinct()
 
 
 def dense_regions(points: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -101,13 +97,13 @@ def dense_regions(points: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Da
     outline = [f(c).alias(f"{c}{i}") for c in ("x", "y") for i, f in enumerate((F.min, F.max))]
     cells = located.groupBy(*keys, "i", "j").agg(F.min("point_id").alias("node"), F.count("*").alias("n"), *outline).checkpoint()
     links = _links(cells, keys).persist()
-    sure = components(links.where("sure"), keys)
+    sure = components(links.where("sure"), keys).persist()
 
     def region(node: str, roots: DataFrame, name: str) -> tuple[DataFrame, list[str], str]:
         return roots.select(*keys, F.col("node").alias(node), F.col("root").alias(name)), [*keys, node], "left"
 
     open_pairs = links.where(~F.col("sure")).join(*region("a", sure, "ra")).join(*region("b", sure, "rb"))
-    open_pairs = open_pairs.withColumns({"ra": F.coalesce("ra", "a"), "rb": F.coalesce("rb", "b")}).where("ra <> rb").drop("sure")
+    open_pairs = open_pairs.withColumns({"ra": F.coalesce("ra", "a"), "rb": F.coalesce("rb", "b")}).where("ra <> rb").drop("sure").persist()
     joined = components(_touching(open_pairs, cells, located, keys), keys)
 
     labelled = cells.join(*region("node", sure, "first")).withColumn("first", F.coalesce("first", "node"))
