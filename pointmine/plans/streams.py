@@ -40,7 +40,7 @@ def counts_state(n: int, phi: float) -> State:
         counts = _with(old, new).groupBy(*SESSION_ITEM).agg(F.sum("count").alias("count"))
         return counts.withColumn("is_frequent", F.col("count") >= F.lit(float(phi) * float(n)))
 
-    return State(update)
+    return State(update, params=(n, phi))
 
 
 def reservoir_state(n: int, phi: float, seed: int) -> State:
@@ -52,7 +52,7 @@ def reservoir_state(n: int, phi: float, seed: int) -> State:
         rows = rows.withColumn("u", seeded_uniform(seed, "reservoir", F.col("seq")))
         return first_k(rows, ["session_id"], ["u", "seq"], m).select("session_id", "seq", "item")
 
-    return State(update)
+    return State(update, params=(n, phi, seed))
 
 
 def sticky_state(n: int, phi: float, epsilon: float, delta: float, seed: int) -> State:
@@ -75,7 +75,7 @@ def sticky_state(n: int, phi: float, epsilon: float, delta: float, seed: int) ->
             .withColumn("reported", F.col("est_count") >= F.lit(bar))
         )
 
-    return State(update)
+    return State(update, params=(n, phi, epsilon, delta, seed))
 
 
 def _first_seen(items: DataFrame, old: DataFrame | None) -> DataFrame:
@@ -95,7 +95,7 @@ def ledger_state(threshold: int) -> State:
         ledger = _with(old, new).groupBy("session_id", "batch_time").agg(F.sum("size").alias("size"), F.max("total").alias("total"))
         return ledger.withColumn("accepted", (F.col("total") - F.col("size")) < F.lit(int(threshold)))
 
-    return State(update)
+    return State(update, params=(threshold,))
 
 
 def stream_batch_sizes(spark: SparkSession, folder: str, threshold: int = 10000, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +125,8 @@ def stream_distinct_summary(spark: SparkSession, folder: str, threshold: int = 1
 
 def read_item_stream(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Landed, de-duplicated, parsed and numbered items of the stream.  With the
-    out_dir of an earlier run, this and the other stream jobs go on from there."""
+    out_dir of an earlier run, this and the other stream jobs go on from there; a
+    job that keeps something new there first works through the landed lines."""
     job = _run(spark, folder, "read_item_stream", root=out_dir)
     return job.items().select("session_id", "seq", "item", "batch_time")
 

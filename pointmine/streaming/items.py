@@ -30,6 +30,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from pointmine.functions.parsing import parse_item_line
 from pointmine.functions.times import utc_day
@@ -44,6 +45,14 @@ LINE_KEY = I.LINE_KEY
 # the rows kept so far for the sessions that go on, or None if there are none.
 StateFn = Callable[[DataFrame, DataFrame | None], DataFrame]
 
+# Tables of a job as they are stored, so that one without any row can be read.
+STORED = {
+    "lines": SCHEMAS["item_lines"] + ", item BIGINT, reason STRING, day DATE, batch_id BIGINT",
+    "quarantine": "session_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, reason STRING, batch_id BIGINT",
+    "progress": "session_id BIGINT, n_items BIGINT, last STRUCT<batch_time: TIMESTAMP, pos: INT>, since BIGINT, batch_id BIGINT",
+    "covered": "batch_id BIGINT",
+}
+
 # Files that one micro-batch reads, so that a backlog is worked off in steps.
 FILES_PER_BATCH = 200
 
@@ -51,10 +60,12 @@ FILES_PER_BATCH = 200
 @dataclass(frozen=True)
 class State:
     """What a job keeps per session.  With grows, update returns only rows to
-    add to those kept; otherwise all rows of the sessions it gets."""
+    add to those kept; otherwise all rows of the sessions it gets.  params tells
+    apart states of one name that were kept with other parameters."""
 
     update: StateFn
     grows: bool = False
+    params: tuple = ()
 
 
 def read_item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -82,17 +93,17 @@ class ItemStreamJob:
 
     # -- landed data ---------------------------------------------------------
 
-    def _read(self, sub: str) -> DataFrame | None:
+    def _read(self, sub: str, schema: StructType | str | None = None) -> DataFrame:
+        """A stored table; without rows if nothing was written yet."""
+        schema = schema or STORED[sub.split("/")[0]]
         path = f"{self.root}/{sub}"
-        return self.spark.read.parquet(path) if exists(self.spark, path) else None
+        if exists(self.spark, path):
+            return self.spark.read.schema(schema).parquet(path)
+        return self.spark.createDataFrame([], schema)
 
     def landed_lines(self) -> DataFrame:
         """All landed distinct lines with their parse result."""
-        df = self._read("lines")
-        if df is None:
-            schema = SCHEMAS["item_lines"] + ", item BIGINT, reason STRING, day DATE, batch_id BIGINT"
-            return self.spark.createDataFrame([], schema)
-        return df
+        return self._read("lines")
 
     def items(self, sessions: DataFrame | None = None) -> DataFrame:
         """session_id, seq, item, batch_time, pos of every landed valid line,
@@ -103,33 +114,53 @@ class ItemStreamJob:
         return I.number_items(valid).select("session_id", "seq", "item", "batch_time", "pos")
 
     def quarantine(self) -> DataFrame:
-        df = self._read("quarantine")
-        if df is None:
-            return self.spark.createDataFrame([], "session_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, reason STRING")
-        return df.drop("batch_id")
+        return self._read("quarantine").drop("batch_id")
 
-    def progress(self, before: int | None = None) -> DataFrame | None:
+    def progress(self, before: int | None = None) -> DataFrame:
         """Per session: items so far, the last (batch_time, pos), the batch that
         brought it there (version) and the one since which rows were only added."""
         df = self._read("progress")
-        if df is None:
-            return None
         if before is not None:
             df = df.where(F.col("batch_id") < F.lit(before))
         rows = F.max_by(F.struct("n_items", "last", "since"), "batch_id")
         per = df.groupBy("session_id").agg(F.max("batch_id").alias("version"), rows.alias("p"))
         return per.select("session_id", "version", "p.*")
 
+    def _state_folder(self, name: str) -> str:
+        return "-".join(map(str, (name, *self.states[name].params)))
+
     def state(self, name: str, before: int | None = None) -> DataFrame:
         """Current rows of a state; with before, as they were before a batch."""
-        df, progress = self._read(f"state/{name}"), self.progress(before)
-        if df is None or progress is None:
-            raise LookupError(f"no state {name} yet")
-        first = "since" if self.states[name].grows else "version"
-        spans = progress.select("session_id", F.col(first).alias("_first"), F.col("version").alias("_last"))
-        kept = attach(df, spans, ["session_id"], spans.count())
+        state = self.states[name]
+        nothing = self.spark.createDataFrame([], "session_id BIGINT, seq BIGINT, item BIGINT, batch_time TIMESTAMP, pos INT")
+        schema = state.update(nothing, None).withColumn("batch_id", F.lit(0).cast("long")).schema
+        columns = StructType([StructField(f.name, f.dataType) for f in schema])
+        spans = self.progress(before).select("session_id", F.col("since" if state.grows else "version").alias("_first"), F.col("version").alias("_last"))
+        kept = attach(self._read(f"state/{self._state_folder(name)}", columns), spans, ["session_id"], max(2, spans.count()))
         return kept.where(F.col("batch_id").between(F.col("_first"), F.col("_last"))).drop("batch_id", "_first", "_last")
 
+    def _last_batch(self) -> int | None:
+        return self._read("progress").agg(F.max("batch_id")).first()[0]
+
+    def _complete_states(self) -> None:
+        """Computes states anew from all landed lines if batches went by without
+        them: another job wrote to this folder, or the parameters are new."""
+        last = self._last_batch()
+        for name, state in self.states.items():
+            folder = self._state_folder(name)
+            if last is None or self._read(f"covered/{folder}").where(F.col("batch_id") == last).count():
+                continue
+            versions = self.progress().select("session_id", F.col("version").alias("batch_id"))
+            rows = attach(state.update(self.items(), None), versions, ["session_id"], max(2, versions.count()))
+            rows.write.mode("overwrite").partitionBy("batch_id").parquet(f"{self.root}/state/{folder}")
+
+    def _mark_states(self) -> None:
+        """Notes up to which batch the states are complete."""
+        last = self._last_batch()
+        for name in self.states if last is not None else ():
+            row = self.spark.createDataFrame([(last,)], STORED["covered"])
+            row.write.mode("overwrite").parquet(f"{self.root}/covered/{self._state_folder(name)}")
+
     # -- micro-batch ---------------------------------------------------------
 
     def _write(self, rows: DataFrame, sub: str, batch_id: int, *partitions: str) -> None:
@@ -146,7 +177,7 @@ class ItemStreamJob:
         received = batch.dropDuplicates(LINE_KEY).withColumn("day", utc_day("batch_time")).persist()
         days = [r[0] for r in received.select("day").distinct().collect()]
         landed, new = self._read("lines"), received
-        if landed is not None and days:
+        if days:
             earlier = landed.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
             new = received.join(earlier, LINE_KEY, "left_anti")
         parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.columns, "p.item", "p.reason", "day").persist()
@@ -160,11 +191,8 @@ class ItemStreamJob:
         """Brings the states of the touched sessions up to date."""
         place = F.struct("batch_time", "pos")
         touched = valid.groupBy("session_id").agg(F.min(place).alias("first"), F.max(place).alias("new_last"), F.count(F.lit(1)).alias("new"))
-        before = self.progress(batch_id)
-        if before is None:
-            before = self.spark.createDataFrame([], "session_id BIGINT, version BIGINT, n_items BIGINT, last STRUCT<batch_time: TIMESTAMP, pos: INT>, since BIGINT")
         touched = (
-            touched.join(before, "session_id", "left")
+            touched.join(self.progress(batch_id), "session_id", "left")
             .withColumn("late", F.coalesce(F.col("first") < F.col("last"), F.lit(False)))
             .withColumn("goes_on", F.col("last").isNotNull() & ~F.col("late"))
             .persist()
@@ -181,9 +209,9 @@ class ItemStreamJob:
             going = touched.where("goes_on").select("session_id")
             for name, state in self.states.items():
                 old = None
-                if not going.isEmpty() and exists(self.spark, f"{self.root}/state/{name}"):
+                if not going.isEmpty():
                     old = self.state(name, batch_id).join(F.broadcast(going) if n_touched < 1_000_000 else going, "session_id", "left_semi")
-                self._write(state.update(items, old), f"state/{name}", batch_id)
+                self._write(state.update(items, old), f"state/{self._state_folder(name)}", batch_id)
             items.unpersist()
         if n_touched:
             self._write(
@@ -201,6 +229,7 @@ class ItemStreamJob:
     def run(self, stream: DataFrame, available_now: bool = True) -> None:
         """Runs the stream to the end of the available input (or until
         stopped), checkpointing progress under root/checkpoint."""
+        self._complete_states()
         writer = (
             stream.writeStream.foreachBatch(self.process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -212,3 +241,4 @@ class ItemStreamJob:
         else:
             q.processAllAvailable()
             q.stop()
+        self._mark_states()
