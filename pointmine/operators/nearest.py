@@ -113,17 +113,17 @@ class _Map:
     def __init__(self, tiles: DataFrame, key: str):
         several = tiles.groupBy(key).agg(F.min("tile").alias("a"), F.max("tile").alias("b")).where("a < b").select(key)
         box = [f(c).alias(f"{c}{i}") for c in ("x", "y") for i, f in enumerate((F.min, F.max))]
-        rows = tiles.join(several, key, "left_semi").groupBy(key, "tile").agg(*box, F.sum("w").alias("w")).toArrow().sort_by([(key, "ascending"), ("tile", "ascending")])
+        rows = tiles.join(several, key, "left_semi").groupBy(key, "tile").agg(*box).toArrow().sort_by([(key, "ascending"), ("tile", "ascending")])
         self.keys, self.tiles = rows.column(key).to_numpy(), rows.column("tile").to_numpy()
         self.boxes = np.array([rows.column(c).to_numpy() for c in ("x0", "x1", "y0", "y1")]).reshape(4, len(rows))
-        self.weights = rows.column("w").to_numpy()
 
-    def others(self, group: int, seen: list[int]) -> slice | np.ndarray:
+    def others(self, group: int, seen: list[int]) -> np.ndarray:
+        """Places of the group's tiles that were not seen yet."""
         own = np.arange(*np.searchsorted(self.keys, [group, group + 1]))
         return own[~np.isin(self.tiles[own], seen)]
 
 
-def _next_tiles(known: _Map, group: int, seen: list[int], x: np.ndarray, y: np.ndarray, bound: np.ndarray, needed: int, only_first: bool) -> tuple[np.ndarray, np.ndarray]:
+def _next_tiles(known: _Map, group: int, seen: list[int], x: np.ndarray, y: np.ndarray, bound: np.ndarray, only_first: bool) -> tuple[np.ndarray, np.ndarray]:
     """Pairs (query, tile) of tiles that reach inside the queries' bounds; for each query all, or the nearest."""
     others = known.others(group, seen)
     queries, tiles = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
@@ -185,7 +185,7 @@ def break_radii(coords: DataFrame, key: str, m: int) -> DataFrame:
         for a, b in zip(cuts, [*cuts[1:], len(groups)], strict=True):
             near, weight = nearest((x[a:b], y[a:b]), np.full(b - a, np.inf), (x[a:b], y[a:b], w[a:b]), needed)
             bound = reached(near, weight, needed)
-            query, other = _next_tiles(known.value, groups[a], [tile[0]], x[a:b], y[a:b], bound, needed, True)
+            query, other = _next_tiles(known.value, groups[a], [tile[0]], x[a:b], y[a:b], bound, True)
             ask = np.full(b - a, -1)
             ask[query] = other
             yield _rows(key, groups[a], [x[a:b], y[a:b], w[a:b], tile[a:b], ask, ask], near, weight)
@@ -210,7 +210,7 @@ def break_radii(coords: DataFrame, key: str, m: int) -> DataFrame:
             bound = reached(near, weight, needed)
             for at in np.unique(home).tolist():
                 mine = np.flatnonzero(home == at)
-                query, other = _next_tiles(known.value, group, [at, first[0]], x[mine], y[mine], bound[mine], needed, False)
+                query, other = _next_tiles(known.value, group, [at, first[0]], x[mine], y[mine], bound[mine], False)
                 query = mine[query]
                 found.append(_rows(key, group, [x[query], y[query], w[query], home[query], first[query], other], near[query], weight[query]))
         return pa.Table.from_batches(found, schema=_asked_schema(key))
