@@ -66,3 +66,25 @@ def test_stream_jobs_equal_their_table_forms(spark, sf0001):
     got = streams.stream_distinct_job(spark, sf0001).toPandas().sort_values(["run_id", "session_id"]).reset_index(drop=True)
     want = runs.distinct_run_summary(*runs.distinct_run_ledger(spark, sf0001, items.items(spark, sf0001))).toPandas().sort_values(["run_id", "session_id"]).reset_index(drop=True)
     assert got.equals(want)
+
+
+def test_radius_for_several_numbers_of_centers(spark, sf0001):
+    sets = usable(sf0001)
+    got = {(r.set_id, r.k): r.radius for r in kcenter.kcenter_radius_sweep(spark, sf0001, (2, 10)).collect()}
+    assert got.keys() == {(s, k) for s in sets for k in (2, 10)}
+    for (s, k), found in got.items():
+        assert found == radius(sets[s], coreset_centers(sets[s], k, 4))
+
+
+def test_outliers_at_the_radius(spark, sf0001):
+    sets = usable(sf0001)
+    exact = {r.set_id: r for r in kcenter.kcenter_exact_outliers(spark, sf0001).collect()}
+    grid = {r.set_id: r for r in kcenter.kcenter_outliers(spark, sf0001).collect()}
+    assert exact.keys() == grid.keys() == sets.keys()
+    for s, rows in sets.items():
+        row = exact[s]
+        assert row.radius == radius(rows, coreset_centers(rows, 10, 4))
+        near = [sum((a - x) * (a - x) + (b - y) * (b - y) <= row.radius * row.radius for _, a, b in rows) for _, x, y in rows]
+        assert row.exact == sum(n <= 5 for n in near)
+        assert (grid[s].radius, grid[s].sure, grid[s].uncertain) == (row.radius, row.sure, row.uncertain)
+        assert row.sure is None or row.sure <= row.exact <= row.sure + row.uncertain
