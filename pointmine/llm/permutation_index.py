@@ -3,8 +3,8 @@
 Every vector is described by the order in which it sees its nearest pivots.
 Vectors that are near to each other see them in nearly the same order.  Vectors
 are posted in the inverted files of their first pivots.  A query looks into the
-files of its own first pivots and is compared with every vector there: a matrix
-product costs less for each vector than a comparison of orders would.
+files of its own first pivots, ranks the vectors there by the footrule distance
+between their order and its own, and is compared with the nearest share of them.
 
 Inner products prefer long vectors.  For pivots and orders only, a further
 component brings all vectors to the same length, which turns the largest inner
@@ -13,6 +13,7 @@ product into the smallest angle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,13 +29,17 @@ class Index:
 
     pivots: as many times the square root of the number of vectors.
     posted: inverted files that hold a vector.
-    probed: inverted files that a query looks into.
+    probed: inverted files that a query looks into; orders have as many pivots.
+    compared: share of a file, nearest by footrule distance, that a query is compared with.
+    least: vectors of a file that are compared in any case.
     part: vectors of an inverted file that one task holds; longer files are split.
     """
 
     pivots: float = 0.5
     posted: int = 3
     probed: int = 16
+    compared: float = 0.4
+    least: int = 200
     part: int = 20_000
     seed: int = 5
 
@@ -64,24 +69,52 @@ def _orders(vectors: np.ndarray, pivots: np.ndarray, seen: int) -> np.ndarray:
     return np.take_along_axis(some, np.argsort(-np.take_along_axis(near, some, 1), axis=1, kind="stable"), 1).astype(np.int32)
 
 
+def _footrule(order: np.ndarray, others: np.ndarray, pivots: int) -> np.ndarray:
+    """Footrule distance of an order to each of the others; a pivot that an order lacks stands right behind its last."""
+    length = len(order)
+    place = np.full(pivots, length, np.int32)
+    place[order] = np.arange(length)
+    moved = np.abs(place[:, None] - np.arange(length)) - (length - place[:, None])
+    return length * (length + 1) // 2 + moved[others, np.arange(length)].sum(axis=1)
+
+
+def _nearest_orders(distances: np.ndarray, compared: int) -> np.ndarray:
+    """Numbers of the smallest distances, with all that equal the last of them."""
+    if compared >= len(distances):
+        return np.arange(len(distances))
+    return np.flatnonzero(distances <= np.partition(distances, compared - 1)[compared - 1])
+
+
+def _top(query: np.ndarray, own: int, vectors: np.ndarray, ids: np.ndarray, rough: np.ndarray, slack: float, k: int) -> tuple[np.ndarray, ...]:
+    """The k nearest of the vectors, equal scores by id; `rough` scores only rule out what is surely too far."""
+    some = np.arange(len(ids))
+    if len(ids) > k + 1:  # one more, as the query itself may be among them
+        edge = np.partition(rough, len(ids) - k - 1)[len(ids) - k - 1]
+        some = np.flatnonzero(rough >= edge - slack * np.sqrt(query @ query))
+    some = some[ids[some] != own]
+    scores = np.einsum("ij,j->i", vectors[some], query)
+    top = np.lexsort((ids[some], -scores))[:k]
+    return np.full(len(top), own), ids[some][top], scores[top]
+
+
+def _slack(vectors: np.ndarray) -> float:
+    """By how much a matrix product, which rounds differently from case to case, can be off for a query of length 1."""
+    return 4 * np.finfo(float).eps * vectors.shape[1] * np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
+
+
+def _table(found: list[tuple[np.ndarray, ...]]) -> pa.Table:
+    columns = [np.concatenate(x) for x in zip(*found, strict=True)] if found else [np.empty(0)] * 3
+    return pa.table([pa.array(x).cast(t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
+
+
 def _best(queries: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, ids: np.ndarray, k: int, cells: int = 4_000_000) -> pa.Table:
-    """The k nearest of the vectors for each query, equal scores by id; `cells` products are held at once."""
+    """The k nearest of all vectors for each query; `cells` products are held at once."""
     out = []
-    rows = max(1, cells // max(1, len(ids)))
-    # A matrix product rounds differently from case to case, so it only rules out what is surely too far.
-    slack = 4 * np.finfo(float).eps * vectors.shape[1] * np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0))
+    rows, slack = max(1, cells // max(1, len(ids))), _slack(vectors)
     for start in range(0, len(queries) if len(ids) else 0, rows):
         for query, own, rough in zip(queries[start:], query_ids[start:], queries[start : start + rows] @ vectors.T, strict=False):
-            some = np.arange(len(ids))
-            if len(ids) > k + 1:  # one more, as the query itself may be among them
-                edge = np.partition(rough, len(ids) - k - 1)[len(ids) - k - 1]
-                some = np.flatnonzero(rough >= edge - slack * np.sqrt(query @ query))
-            some = some[ids[some] != own]
-            scores = np.einsum("ij,j->i", vectors[some], query)
-            top = np.lexsort((ids[some], -scores))[:k]
-            out.append((np.full(len(top), own), ids[some][top], scores[top]))
-    found = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.empty(0)] * 3
-    return pa.table([pa.array(x).cast(t) for x, t in zip(found, (pa.int64(), pa.int64(), pa.float64()), strict=True)], names=["query_id", "vec_id", "score"])
+            out.append(_top(query, own, vectors, ids, rough, slack, k))
+    return _table(out)
 
 
 _FOUND = "query_id bigint, vec_id bigint, score double"
@@ -119,20 +152,25 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, index: Index = Index())
 
     described = usable.withColumn("asks", F.coalesce(F.expr(query), F.lit(False))).mapInArrow(describe, "vec_id bigint, vector array<double>, asks boolean, seen array<int>")
     posted = described.select("*", F.explode(F.slice("seen", 1, index.posted)).alias("file"), F.lit(False).alias("probe"))
-    sizes = dict(posted.groupBy("file").count().collect())  # one row per pivot
-    parts = F.create_map(*[F.lit(x) for f, n in sizes.items() for x in (f, 1 + n // index.part)])
-    posted = posted.withColumn("part", F.pmod(F.xxhash64("vec_id"), parts[F.col("file")]).cast("int"))
+    sizes = posted.groupBy("file").count().collect()  # one row per pivot
+    parts = F.broadcast(spark.createDataFrame([(f, 1 + n // index.part) for f, n in sizes], "file int, parts int"))
+    posted = posted.join(parts, "file").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
     asked = described.where("asks").select("*", F.explode(F.slice("seen", 1, index.probed)).alias("file"), F.lit(True).alias("probe"))
-    asked = asked.where(F.col("file").isin(list(sizes))).withColumn("part", F.explode(F.sequence(F.lit(0), (parts[F.col("file")] - 1).cast("int"))))
+    asked = asked.join(parts, "file").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
 
     def search(rows: pa.Table) -> pa.Table:
         probe = rows.column("probe").to_numpy()
-        (asking, query_ids), (held, ids) = (
-            (_matrix(t.column("vector").combine_chunks()), t.column("vec_id").to_numpy()) for t in (rows.filter(pa.array(probe)), rows.filter(pa.array(~probe)))
+        (asking, query_ids, asked_orders), (held, ids, orders) = (
+            (_matrix(t.column("vector").combine_chunks()), t.column("vec_id").to_numpy(), _matrix(t.column("seen").combine_chunks()))
+            for t in (rows.filter(pa.array(probe)), rows.filter(pa.array(~probe)))
         )
-        return _best(asking, held, query_ids, ids, k)
+        compared, slack, out = max(index.least, math.ceil(index.compared * len(ids))), _slack(held), []
+        for query, own, order in zip(asking, query_ids, asked_orders, strict=True) if len(ids) else ():
+            near = _nearest_orders(_footrule(order, orders, len(pivots.value)), compared)
+            out.append(_top(query, own, held[near], ids[near], held[near] @ query, slack, k))
+        return _table(out)
 
-    found = posted.unionByName(asked).drop("seen").groupBy("file", "part").applyInArrow(search, _FOUND)
+    found = posted.unionByName(asked).drop("parts").groupBy("file", "part").applyInArrow(search, _FOUND)
     ranked = _ranked(found, k).persist()
     enough = ranked.groupBy("query_id").count().where(F.col("count") >= min(k, count - 1))
     short = [r[0] for r in usable.where(query).select("vec_id").join(enough, F.col("vec_id") == F.col("query_id"), "left_anti").collect()]

@@ -40,6 +40,19 @@ def test_small_tables_with_odd_vectors(spark, count):
     assert answers(index.exact_nearest(frame, "vec_id % 20 = 0")) == want
 
 
+def test_footrule_distance():
+    rng = np.random.default_rng(2)
+    orders = np.array([rng.permutation(9)[:4] for _ in range(50)])
+
+    def place(order, pivot):
+        return order.index(pivot) if pivot in order else 4
+
+    for a in orders:
+        want = [sum(abs(place(a.tolist(), p) - place(b.tolist(), p)) for p in range(9)) for b in orders]
+        assert index._footrule(a, orders, 9).tolist() == want
+    assert index._nearest_orders(np.array([3, 1, 2, 2, 5]), 2).tolist() == [1, 2, 3]
+
+
 def test_recall(spark, sf001):
     frame = read_table(spark, sf001.replace("0.01", "0.1"), "embeddings")
     got, want = (answers(f(frame, "vec_id % 20 = 0")) for f in (index.nearest, index.exact_nearest))
