@@ -29,7 +29,8 @@ class Index:
 
     pivots: as many times the square root of the number of vectors.
     posted: inverted files that hold a vector.
-    probed: inverted files that a query looks into; orders have as many pivots.
+    probed: inverted files that a query looks into.
+    ordered: pivots in an order; more of them tell near vectors apart better.
     compared: share of a file, nearest by footrule distance, that a query is compared with.
     least: vectors of a file that are compared in any case.
     part: vectors of an inverted file that one task holds; longer files are split.
@@ -38,7 +39,8 @@ class Index:
     pivots: float = 0.5
     posted: int = 3
     probed: int = 16
-    compared: float = 0.4
+    ordered: int = 32
+    compared: float = 0.5
     least: int = 200
     part: int = 20_000
     seed: int = 5
@@ -147,7 +149,7 @@ def nearest(vectors: DataFrame, query: str, k: int = 20, index: Index = Index())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            orders = _orders(_levelled(_matrix(batch.column("vector")), longest), pivots.value, max(index.posted, index.probed))
+            orders = _orders(_levelled(_matrix(batch.column("vector")), longest), pivots.value, max(index.posted, index.probed, index.ordered))
             yield batch.append_column("seen", pa.array(list(orders), pa.list_(pa.int32())))
 
     described = usable.withColumn("asks", F.coalesce(F.expr(query), F.lit(False))).mapInArrow(describe, "vec_id bigint, vector array<double>, asks boolean, seen array<int>")
