@@ -433,6 +433,17 @@ def frequent_run_table(r) -> DataFrame:
     )
 
 
+def distinct_run_limits(spark: SparkSession, folder: str) -> tuple[DataFrame, str]:
+    """The largest threshold among the valid distinct runs of each session
+    (session_id, most_items), and a text that changes with the thresholds."""
+    _, valid, _ = _runs(spark, folder, "distinct")
+    most = valid.groupBy("stream_id").agg(F.max("threshold").cast("long").alias("most_items")).persist()
+    version = most.agg(F.coalesce(F.expr("bit_xor(xxhash64(stream_id, most_items))"), F.lit(0))).first()[0]
+    sessions = read_table(spark, folder, "item_sessions").select("session_id", "stream_id").distinct()
+    limits = sessions.join(most, "stream_id").groupBy("session_id").agg(F.max("most_items").alias("most_items"))
+    return limits.persist(), f"{version % 2**64:016x}"
+
+
 def distinct_run_ledger(spark: SparkSession, folder: str, items: DataFrame) -> tuple[DataFrame, DataFrame]:
     """For the valid distinct runs: the items of every session of their stream,
     and the batches (run_id, session_id, batch_time, size, total) that each run

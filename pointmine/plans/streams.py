@@ -20,9 +20,9 @@ DECLARED_N = 100000
 SESSION_ITEM = ["session_id", "item"]
 
 
-def _run(spark: SparkSession, folder: str, name: str, states=None, root: str | None = None) -> ItemStreamJob:
+def _run(spark: SparkSession, folder: str, name: str, states=None, root: str | None = None, limits: DataFrame | None = None) -> ItemStreamJob:
     """Reads what is new in the folder since the last run with the same root."""
-    job = ItemStreamJob(spark, root or work_dir(spark, name), states)
+    job = ItemStreamJob(spark, root or work_dir(spark, name), states, limits)
     job.run(ST.read_item_stream(spark, folder))
     return job
 
@@ -198,13 +198,17 @@ def stream_frequent_job(spark: SparkSession, folder: str, out_dir: str | None =
 
 
 def stream_distinct_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Lands the item stream, then per valid distinct run and session accepts
-    whole batches until the run's threshold and summarises them.  The ledger of
-    accepted batches and the summary are written under out_dir."""
+    """Per valid distinct run and session, accepts whole batches until the run's
+    threshold and summarises them.  Once a session has reached the largest
+    threshold among its runs, its further lines are not landed.  The ledger of
+    accepted batches and the summary are written under out_dir; the landed lines
+    are in a folder of their own for each set of thresholds, as higher ones need
+    lines that were left out before."""
     from pointmine.plans import runs
 
     root = out_dir or work_dir(spark, "stream_distinct_job")
-    job = _run(spark, folder, "stream_distinct_job", root=root)
+    limits, version = runs.distinct_run_limits(spark, folder)
+    job = _run(spark, folder, "stream_distinct_job", root=f"{root}/landed-{version}", limits=limits)
     items, ledger = runs.distinct_run_ledger(spark, folder, job.items())
     ledger.write.mode("overwrite").parquet(f"{root}/ledger")
     runs.distinct_run_summary(items, spark.read.parquet(f"{root}/ledger")).write.mode("overwrite").parquet(f"{root}/summary")

@@ -21,6 +21,11 @@ order, so a late batch takes its place by batch_time and renumbers later
 items, and cuts such as "the first n items" hold exactly whatever the batch
 boundaries.  The stream's checkpoint makes a restart resume after the last
 committed batch without losing or repeating lines.
+
+A job can be given a limit of items per session.  The batch that reaches it is
+landed whole, and what comes after it by batch_time is dropped before landing.
+finished/batch_id=N says where sessions ended.  Lines that arrive late can only
+move an end to an earlier batch, so nothing is ever missing before it.
 """
 
 from __future__ import annotations
@@ -51,6 +56,8 @@ STORED = {
     "quarantine": "session_id BIGINT, batch_time TIMESTAMP, pos INT, line STRING, reason STRING, batch_id BIGINT",
     "progress": "session_id BIGINT, n_items BIGINT, last STRUCT<batch_time: TIMESTAMP, pos: INT>, since BIGINT, batch_id BIGINT",
     "covered": "batch_id BIGINT",
+    "sizes": "session_id BIGINT, batch_time TIMESTAMP, size BIGINT, batch_id BIGINT",
+    "finished": "session_id BIGINT, end TIMESTAMP, batch_id BIGINT",
 }
 
 # Files that one micro-batch reads, so that a backlog is worked off in steps.
@@ -86,10 +93,12 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 class ItemStreamJob:
-    def __init__(self, spark: SparkSession, root: str, states: dict[str, State] | None = None):
+    def __init__(self, spark: SparkSession, root: str, states: dict[str, State] | None = None, limits: DataFrame | None = None):
+        """limits: session_id, most_items; a session that is not listed has no limit."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.states = states or {}
+        self.limits = limits
 
     # -- landed data ---------------------------------------------------------
 
@@ -173,14 +182,46 @@ class ItemStreamJob:
             .parquet(f"{self.root}/{sub}")
         )
 
+    def _before_end(self, lines: DataFrame, ends: DataFrame) -> DataFrame:
+        """Lines up to the end (session_id, end) of their session, and all of sessions without one."""
+        kept = attach(lines, ends, ["session_id"], max(2, ends.count()), "left")
+        return kept.where(F.col("end").isNull() | (F.col("batch_time") <= F.col("end"))).drop("end")
+
+    def _unfinished(self, lines: DataFrame, batch_id: int) -> DataFrame:
+        """Lines that do not lie behind the end that earlier batches gave their session."""
+        ends = self._read("finished").where(F.col("batch_id") < F.lit(batch_id))
+        return self._before_end(lines, ends.groupBy("session_id").agg(F.min("end").alias("end")))
+
+    def _up_to_limit(self, parsed: DataFrame, batch_id: int) -> DataFrame:
+        """New lines without those behind the batch that reaches the limit of their session."""
+        key = ["session_id", "batch_time"]
+        new = parsed.where(F.col("reason").isNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("size"))
+        self._write(new, "sizes", batch_id)
+        known = self._read("sizes").where(F.col("batch_id") <= F.lit(batch_id))
+        touched = known.where(F.col("batch_id") == F.lit(batch_id)).select("session_id")
+        sizes = known.join(touched, "session_id", "left_semi").groupBy(*key).agg(F.sum("size").alias("size"))
+        totals = attach(I.running_totals(sizes, ["session_id"]), self.limits, ["session_id"], max(2, self.limits.count()))
+        ends = totals.where(F.col("total") >= F.col("most_items")).groupBy("session_id").agg(F.min("batch_time").alias("end")).persist()
+        if ends.isEmpty():
+            ends.unpersist()
+            return parsed
+        self._write(ends, "finished", batch_id)
+        ends.unpersist()
+        return self._unfinished(parsed, batch_id + 1)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.limits is not None:
+            batch = self._unfinished(batch, batch_id)
         received = batch.dropDuplicates(LINE_KEY).withColumn("day", utc_day("batch_time")).persist()
         days = [r[0] for r in received.select("day").distinct().collect()]
         landed, new = self._read("lines"), received
         if days:
             earlier = landed.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
             new = received.join(earlier, LINE_KEY, "left_anti")
-        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.columns, "p.item", "p.reason", "day").persist()
+        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.columns, "p.item", "p.reason", "day")
+        if self.limits is not None:
+            parsed = self._up_to_limit(parsed, batch_id)
+        parsed = parsed.persist()
         self._write(parsed, "lines", batch_id, "day")
         self._write(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"), "quarantine", batch_id)
         self._advance(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, "item"), batch_id)
