@@ -125,3 +125,16 @@ def test_socket_batches_are_stamped_and_landed(spark):
     got = [(r.seq, r.item) for r in job.items().orderBy("seq").collect()]
     assert got == [(0, 1), (1, 2), (2, 1), (3, 3), (4, 7), (5, 2)]
     assert [r.line for r in job.quarantine().collect()] == ["x"]
+
+
+def test_large_line_tables_are_cut_into_more_parts(spark, sf0001, monkeypatch):
+    """The lines that one task holds do not grow with the table."""
+    from pointmine.sources import items as source
+    from pointmine.sources.tables import read_table
+
+    lines = read_table(spark, sf0001, "item_lines")
+    expected = sorted(source.session_items(lines).collect())
+    monkeypatch.setattr(source, "TASK_LINES", 500)
+    parts = source.distinct_lines(lines).rdd.getNumPartitions()
+    assert parts == -(-lines.count() // 500) > 8
+    assert sorted(source.session_items(lines).collect()) == expected
