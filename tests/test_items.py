@@ -138,3 +138,13 @@ def test_large_line_tables_are_cut_into_more_parts(spark, sf0001, monkeypatch):
     parts = source.distinct_lines(lines).rdd.getNumPartitions()
     assert parts == -(-lines.count() // 500) > 8
     assert sorted(source.session_items(lines).collect()) == expected
+
+
+def test_prefix_is_the_same_however_lines_are_cut(spark, sf0001, monkeypatch):
+    from pointmine.plans import items
+    from pointmine.sources import items as source
+
+    expected = sorted(items.item_prefix(spark, sf0001, 50).collect())
+    monkeypatch.setattr(source, "TASK_LINES", 500)
+    cut = items.item_prefix(spark, sf0001, 50)
+    assert sorted(cut.collect()) == expected
