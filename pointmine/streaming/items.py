@@ -61,7 +61,12 @@ STORED = {
 }
 
 # Files that one micro-batch reads, so that a backlog is worked off in steps.
-FILES_PER_BATCH = 200
+FILES_PER_BATCH = 1000
+# Steps for a backlog of any size.  Each step compares its lines with those landed
+# before, so with steps of a fixed size the time would grow with the square of the backlog.
+MOST_STEPS = 3
+# Files into which a micro-batch writes the lines of one day.
+FILES_PER_DAY = 8
 
 
 @dataclass(frozen=True)
@@ -75,10 +80,13 @@ class State:
     params: tuple = ()
 
 
-def read_item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+def read_item_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """item_lines of a folder as a streaming DataFrame with the declared schema."""
-    reader = spark.readStream.schema(SCHEMAS["item_lines"]).option("maxFilesPerTrigger", int(max_files_per_trigger))
     path = table_path(folder, "item_lines")
+    if max_files_per_trigger is None:
+        files = len(spark.read.schema(SCHEMAS["item_lines"]).parquet(path).inputFiles())
+        max_files_per_trigger = max(FILES_PER_BATCH, -(-files // MOST_STEPS))
+    reader = spark.readStream.schema(SCHEMAS["item_lines"]).option("maxFilesPerTrigger", int(max_files_per_trigger))
     if _is_dir(spark, path):
         return reader.parquet(path)
     # A table stored as one file: stream its folder, keeping only that file.
@@ -222,7 +230,9 @@ class ItemStreamJob:
         if self.limits is not None:
             parsed = self._up_to_limit(parsed, batch_id)
         parsed = parsed.persist()
-        self._write(parsed, "lines", batch_id, "day")
+        # The lines of a day are brought together, or every task would write a file for every day.
+        part = F.pmod(F.xxhash64("session_id", "batch_time"), F.lit(FILES_PER_DAY))
+        self._write(parsed.repartition("day", part), "lines", batch_id, "day")
         self._write(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"), "quarantine", batch_id)
         self._advance(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, "item"), batch_id)
         parsed.unpersist()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pointmine.plans import runs, streams
 from pointmine.session import work_dir
 from pointmine.sources.tables import SCHEMAS, read_table
+from pointmine.streaming import items as landing
 from pointmine.streaming.items import ItemStreamJob
 
 
@@ -90,3 +91,15 @@ def test_a_higher_threshold_reads_the_lines_left_out_before(spark, sf0001):
         got = rows(streams.stream_distinct_job(spark, folder, out))
     items, ledger = runs.distinct_run_ledger(spark, folder, None)
     assert got == rows(runs.distinct_run_summary(items, ledger)) and got
+
+
+def test_a_backlog_takes_few_steps_and_files(spark, sf0001, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_BATCH", 1)
+    monkeypatch.setattr(landing, "FILES_PER_DAY", 2)
+    folder, out = work_dir(spark, "backlog"), work_dir(spark, "backlog_out")
+    read_table(spark, sf0001, "item_lines").repartition(12).write.parquet(f"{folder}/item_lines.parquet")
+    assert rows(streams.read_item_stream(spark, folder, out)) == rows(streams.read_item_stream(spark, sf0001))
+    landed = spark.read.parquet(f"{out}/lines")
+    steps = landed.select("day", "batch_id").distinct().count()
+    assert landed.select("batch_id").distinct().count() <= landing.MOST_STEPS
+    assert len(landed.inputFiles()) <= 2 * steps
