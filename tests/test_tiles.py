@@ -41,3 +41,14 @@ def test_dense_areas_are_counted_by_boxes(monkeypatch):
     rng = np.random.default_rng(5)
     x, y = rng.uniform(0, 1, (2, 50_000))
     assert (tiles.count_within((x, y), (x, y, np.ones(50_000, np.int64)), 2.0) == 50_000).all()
+
+
+def test_a_limit_is_exceeded_by_the_nearest(monkeypatch):
+    """In a dense area a few points near by exceed the limit, so the others are not compared."""
+    compared = []
+    count = np.count_nonzero
+    monkeypatch.setattr(tiles.np, "count_nonzero", lambda row: compared.append(len(row)) or count(row))
+    rng = np.random.default_rng(5)
+    x, y = rng.uniform(0, 10, (2, 20_000))
+    assert (tiles.count_within((x, y), (x, y, np.ones(20_000, np.int64)), 0.5, most=5) > 5).all()
+    assert sum(compared) < 20_000 * 1_000
