@@ -48,3 +48,8 @@ def test_outliers_of_any_radius_follow_from_the_break_radius(spark, odd):
     for d in (0.7, 3.3):
         outliers = {r.point_id for r in points.exact_outliers(spark, odd, d).collect()}
         assert {i for i, radius in radii.items() if radius is None or radius > d} == outliers
+
+
+def test_questions_of_a_task_are_few():
+    """Each question carries the distances and weights of six points; a task holds at most 10 MB of them."""
+    assert nearest.ASKED_ROWS * 2 * 6 * 8 <= 10_000_000
