@@ -2,7 +2,10 @@
 
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +97,16 @@ def test_large_groups_take_the_distributed_path(spark, monkeypatch):
     out = KC.farthest_first(df, ["set_id"], 6)
     assert [r.point_id for r in out.where("set_id = 1").orderBy("rank").collect()] == traverse(big, 6)
     assert [r.point_id for r in out.where("set_id = 2").orderBy("rank").collect()] == traverse(small, 6)
+
+
+def test_a_traversal_holds_little_besides_its_rows():
+    """Made-up points; only coordinates, an order and distances are held as arrays."""
+    n = 200_000
+    x, y = np.random.default_rng(1).uniform(0, 1, (2, n))
+    table = pa.table({"set_id": np.ones(n, np.int64), "point_id": np.arange(n)[::-1], "x": x, "y": y, "_k": np.full(n, 5)})
+    tracemalloc.start()
+    found = KC._local_kernel(["set_id"], ["point_id"])(table)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("point_id")[0].as_py() == 0 and found.column("rank").to_pylist() == [1, 2, 3, 4, 5]
+    assert peak < 10 * 8 * n
