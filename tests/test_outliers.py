@@ -146,3 +146,13 @@ def test_join_back_splits_a_repeated_coordinate(spark, monkeypatch):
     rows = [(i, 1.0, 1.0) for i in range(30)] + [(100, 1.5, 1.0), (101, 9.0, 9.0)]
     got = {r.point_id: r.neighbors for r in point_neighbors(frame(spark, rows, 1.0), ["set_id", "d"]).collect()}
     assert got == brute(rows, 1.0)
+
+
+def test_large_grids_are_cut_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(O, "TASK_CELLS", 2)
+    keys = ["set_id", "d"]
+    rows = [(i % 2, 2.0, i * 7.0, i * 3.0) for i in range(60)]
+    cells = O.grid_cell_counts(spark.createDataFrame(rows, "set_id BIGINT, d DOUBLE, x DOUBLE, y DOUBLE"), keys)
+    cut = O.cell_neighborhoods(cells, keys, 60)
+    assert cut.rdd.getNumPartitions() == 30
+    assert sorted(cut.collect()) == sorted(O.cell_neighborhoods(cells, keys).collect())
