@@ -100,6 +100,14 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.getFileStatus(p).isDirectory())
 
 
+def _without_copies(lines: DataFrame) -> DataFrame:
+    """One row per line key.  Copies have the same line, so it is part of the key: Spark then
+    finds them by hash, where it would sort all lines to pick one text for each key."""
+    key = [*LINE_KEY, "line", "day"]
+    first = [F.min(c).alias(c) for c in lines.columns if c not in key]
+    return lines.groupBy(*key).agg(*first) if first else lines.distinct()
+
+
 class ItemStreamJob:
     def __init__(self, spark: SparkSession, root: str, states: dict[str, State] | None = None, limits: DataFrame | None = None):
         """limits: session_id, most_items; a session that is not listed has no limit."""
@@ -220,23 +228,23 @@ class ItemStreamJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.limits is not None:
             batch = self._unfinished(batch, batch_id)
-        received = batch.dropDuplicates(LINE_KEY).withColumn("day", utc_day("batch_time")).persist()
-        days = [r[0] for r in received.select("day").distinct().collect()]
-        landed, new = self._read("lines"), received
-        if days:
-            earlier = landed.where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
-            new = received.join(earlier, LINE_KEY, "left_anti")
-        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.columns, "p.item", "p.reason", "day")
+        batch = batch.withColumn("day", utc_day("batch_time"))
+        new = _without_copies(batch)
+        if exists(self.spark, f"{self.root}/lines"):
+            days = [r[0] for r in batch.select("day").distinct().collect()]
+            earlier = self._read("lines").where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
+            new = new.join(earlier, LINE_KEY, "left_anti") if days else new
+        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.drop("day").columns, "p.item", "p.reason", "day")
         if self.limits is not None:
-            parsed = self._up_to_limit(parsed, batch_id)
-        parsed = parsed.persist()
+            parsed = self._up_to_limit(parsed.persist(), batch_id)
         # The lines of a day are brought together, or every task would write a file for every day.
         part = F.pmod(F.xxhash64("session_id", "batch_time"), F.lit(FILES_PER_DAY))
         self._write(parsed.repartition("day", part), "lines", batch_id, "day")
-        self._write(parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"), "quarantine", batch_id)
-        self._advance(parsed.where(F.col("reason").isNull()).select(*LINE_KEY, "item"), batch_id)
         parsed.unpersist()
-        received.unpersist()
+        # All else is made from the lines as they were written, so they need not be kept in memory.
+        landed = self._read("lines").where(F.col("batch_id") == F.lit(batch_id))
+        self._write(landed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason"), "quarantine", batch_id)
+        self._advance(landed.where(F.col("reason").isNull()).select(*LINE_KEY, "item"), batch_id)
 
     def _advance(self, valid: DataFrame, batch_id: int) -> None:
         """Brings the states of the touched sessions up to date."""

@@ -2,7 +2,10 @@
 
 import pytest
 
+from pointmine.functions.times import utc_day
 from pointmine.plans import events, items, points
+from pointmine.sources.tables import read_table
+from pointmine.streaming import items as landing
 
 FORBIDDEN = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
 
@@ -50,3 +53,10 @@ def test_cells_are_not_shuffled_after_they_spread(spark, sf0001):
     spark.catalog.clearCache()
     p = plan(points.cell_neighborhoods(spark, sf0001))
     assert p.index("Generate") < p.index("Exchange")
+
+
+def test_landing_finds_copies_without_sorting_them(spark, sf0001):
+    lines = read_table(spark, sf0001, "item_lines").withColumn("day", utc_day("batch_time"))
+    found = landing._without_copies(lines)
+    assert "SortAggregate" not in plan(found)
+    assert found.count() == lines.dropDuplicates(landing.LINE_KEY).count() < lines.count()
