@@ -55,6 +55,15 @@ def test_cells_are_not_shuffled_after_they_spread(spark, sf0001):
     assert p.index("Generate") < p.index("Exchange")
 
 
+def test_numbering_shuffles_the_lines_once(spark, sf0001):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # shuffles that are used again show only in a final plan
+    try:
+        text = plan(items.item_prefix(spark, sf0001))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert text.count("FileScan") == 1
+
+
 def test_landing_finds_copies_without_sorting_them(spark, sf0001):
     lines = read_table(spark, sf0001, "item_lines").withColumn("day", utc_day("batch_time"))
     found = landing._without_copies(lines)
