@@ -148,3 +148,13 @@ def test_prefix_is_the_same_however_lines_are_cut(spark, sf0001, monkeypatch):
     monkeypatch.setattr(source, "TASK_LINES", 500)
     cut = items.item_prefix(spark, sf0001, 50)
     assert sorted(cut.collect()) == expected
+
+
+def test_parts_of_lines_are_not_joined_again(spark, sf0001, monkeypatch):
+    """A table just above the bound keeps its parts, although they are small in bytes."""
+    from pointmine.sources import items as source
+    from pointmine.sources.tables import read_table
+
+    lines = read_table(spark, sf0001, "item_lines")
+    monkeypatch.setattr(source, "TASK_LINES", lines.count() - 1)
+    assert source.distinct_lines(lines).rdd.getNumPartitions() == 8
