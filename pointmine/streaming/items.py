@@ -102,8 +102,9 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def _without_copies(lines: DataFrame) -> DataFrame:
     """One row per line key.  Copies have the same line, so it is part of the key: Spark then
-    finds them by hash, where it would sort all lines to pick one text for each key."""
-    key = [*LINE_KEY, "line", "day"]
+    finds them by hash, where it would sort all lines to pick one text for each key.  The part
+    of the day that lines are stored in is a key too, so that lines stay where they were brought."""
+    key = [*LINE_KEY, "line", *(c for c in ("day", "part") if c in lines.columns)]
     first = [F.min(c).alias(c) for c in lines.columns if c not in key]
     return lines.groupBy(*key).agg(*first) if first else lines.distinct()
 
@@ -228,18 +229,21 @@ class ItemStreamJob:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.limits is not None:
             batch = self._unfinished(batch, batch_id)
+        columns = batch.columns
         batch = batch.withColumn("day", utc_day("batch_time"))
-        new = _without_copies(batch)
+        # The lines of a day are brought together, or every task would write a file for every day.
+        # Copies meet there as well, so a first batch travels only once.
+        stored = ["day", "part"]
+        part = F.pmod(F.xxhash64("session_id", "batch_time"), F.lit(FILES_PER_DAY))
+        new = _without_copies(I.in_parts(batch.withColumn("part", part), batch.count(), *stored))
         if exists(self.spark, f"{self.root}/lines"):
             days = [r[0] for r in batch.select("day").distinct().collect()]
             earlier = self._read("lines").where(F.col("day").isin(days) & (F.col("batch_id") < F.lit(batch_id))).select(*LINE_KEY)
-            new = new.join(earlier, LINE_KEY, "left_anti") if days else new
-        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*batch.drop("day").columns, "p.item", "p.reason", "day")
+            new = new.join(earlier, LINE_KEY, "left_anti").repartition(*stored) if days else new
+        parsed = new.withColumn("p", parse_item_line(F.col("line"))).select(*columns, "p.item", "p.reason", "day")
         if self.limits is not None:
             parsed = self._up_to_limit(parsed.persist(), batch_id)
-        # The lines of a day are brought together, or every task would write a file for every day.
-        part = F.pmod(F.xxhash64("session_id", "batch_time"), F.lit(FILES_PER_DAY))
-        self._write(parsed.repartition("day", part), "lines", batch_id, "day")
+        self._write(parsed, "lines", batch_id, "day")
         parsed.unpersist()
         # All else is made from the lines as they were written, so they need not be kept in memory.
         landed = self._read("lines").where(F.col("batch_id") == F.lit(batch_id))
@@ -248,8 +252,10 @@ class ItemStreamJob:
 
     def _advance(self, valid: DataFrame, batch_id: int) -> None:
         """Brings the states of the touched sessions up to date."""
-        place = F.struct("batch_time", "pos")
-        touched = valid.groupBy("session_id").agg(F.min(place).alias("first"), F.max(place).alias("new_last"), F.count(F.lit(1)).alias("new"))
+        # Batches are summed up first: structs are compared after sorting, which all lines need not go through.
+        batches = valid.groupBy("session_id", "batch_time").agg(F.min("pos").alias("low"), F.max("pos").alias("high"), F.count(F.lit(1)).alias("size"))
+        first, last = (F.struct("batch_time", F.col(c).alias("pos")) for c in ("low", "high"))
+        touched = batches.groupBy("session_id").agg(F.min(first).alias("first"), F.max(last).alias("new_last"), F.sum("size").alias("new"))
         touched = (
             touched.join(self.progress(batch_id), "session_id", "left")
             .withColumn("late", F.coalesce(F.col("first") < F.col("last"), F.lit(False)))

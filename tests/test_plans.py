@@ -1,6 +1,7 @@
 """Physical plans: no pair enumeration, no row-at-a-time Python, pruned scans."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pointmine.functions.times import utc_day
 from pointmine.plans import events, items, points
@@ -69,3 +70,8 @@ def test_landing_finds_copies_without_sorting_them(spark, sf0001):
     found = landing._without_copies(lines)
     assert "SortAggregate" not in plan(found)
     assert found.count() == lines.dropDuplicates(landing.LINE_KEY).count() < lines.count()
+
+
+def test_landing_brings_lines_together_once(spark, sf0001):
+    lines = read_table(spark, sf0001, "item_lines").withColumn("day", utc_day("batch_time")).withColumn("part", F.pmod(F.xxhash64("session_id", "batch_time"), F.lit(8)))
+    assert plan(landing._without_copies(lines.repartition("day", "part"))).count("Exchange") == 1
