@@ -156,3 +156,14 @@ def test_large_grids_are_cut_into_more_parts(spark, monkeypatch):
     cut = O.cell_neighborhoods(cells, keys, 60)
     assert cut.rdd.getNumPartitions() == 30
     assert sorted(cut.collect()) == sorted(O.cell_neighborhoods(cells, keys).collect())
+
+
+def test_cells_of_a_large_table_are_cut_into_more_parts(spark, sf0001, monkeypatch):
+    from pointmine.plans import points
+    from pointmine.sources.tables import read_table
+
+    expected = sorted(points.cell_neighborhoods(spark, sf0001).collect())
+    monkeypatch.setattr(O, "TASK_CELLS", 100)
+    cut = points.cell_neighborhoods(spark, sf0001)
+    assert cut.rdd.getNumPartitions() == -(-read_table(spark, sf0001, "points").count() // 100) > 8
+    assert sorted(cut.collect()) == expected
